@@ -64,7 +64,7 @@ def batch_preview(spark: SparkSession, d: str) -> DataFrame:
 
 def cumulative_window_counts(spark: SparkSession, d: str) -> DataFrame:
     """Per token and 5 s window: the window count and the token's total through that window."""
-    return counts.cumulative_window_counts(batch_word_counts(spark, d))
+    return counts.cumulative_window_counts(batch_word_counts(spark, d)).select("window_start", "word", "cnt", "total")
 
 
 def distinct_tokens_per_window(spark: SparkSession, d: str) -> DataFrame:
@@ -120,12 +120,13 @@ def message_length_stats(spark: SparkSession, d: str) -> DataFrame:
 
 def running_message_counts(spark: SparkSession, d: str) -> DataFrame:
     """Per record, records of its partition so far carrying the same whole message."""
-    return counts.running_message_counts(_msgs(spark, d))
+    return counts.running_message_counts(_msgs(spark, d)).select("topic", "partition", "offset", "word", "cnt")
 
 
 def running_token_counts(spark: SparkSession, d: str) -> DataFrame:
     """Per normalized token, its occurrences so far in its partition."""
-    return counts.running_token_counts(_normalized_tokens(_msgs(spark, d)))
+    r = counts.running_token_counts(_normalized_tokens(_msgs(spark, d)))
+    return r.select("topic", "partition", "offset", "pos", "word", "cnt")
 
 
 def count_log_lines(spark: SparkSession, d: str) -> DataFrame:
@@ -336,3 +337,23 @@ def approx_token_totals(spark: SparkSession, d: str) -> DataFrame:
 def heavy_hitter_tokens(spark: SparkSession, d: str) -> DataFrame:
     """Normalized tokens making up at least 1% of their topic."""
     return sketches.heavy_hitters(_normalized_tokens(_msgs(spark, d)), ["topic"], 0.01)
+
+
+# Producer stand-ins
+
+
+def generate_words(spark: SparkSession, d: str, seed: int = 42) -> DataFrame:
+    """As many keyed word records as the topic table has rows: seq, key, value."""
+    from topictally.operators.generate import generate_words as _generate, vocabulary_words
+
+    n = read_records(spark, d).count()
+    return _generate(spark, n, vocabulary_words(read_table(spark, d, "vocabulary")), seed)
+
+
+def word_producer(spark: SparkSession, d: str, seed: int = 42) -> DataFrame:
+    """Producer records for topic words_out, one per topic table row, with receipt lines."""
+    from topictally.operators.generate import produce_words, vocabulary_words
+
+    n = read_records(spark, d).count()
+    out = produce_words(spark, n, vocabulary_words(read_table(spark, d, "vocabulary")), seed)
+    return out.select("topic", "partition", "offset", "key", "value", "timestamp", "receipt")
