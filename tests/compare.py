@@ -59,9 +59,12 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Same columns (by name, in order) and the same multiset of rows; returns the row count."""
     got = spark_df.toPandas()
-    want = con.execute(sql).fetchdf()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = _rows(got), _rows(want)
+    cur = con.execute(sql)
+    names = [c[0] for c in cur.description]
+    want = cur.fetchall()
+    assert list(got.columns) == names, (list(got.columns), names)
+    g = _rows(got)
+    w = sorted((tuple(_norm(x) for x in r) for r in want), key=lambda r: tuple((x is None, str(x)) for x in r))
     if g != w:
         gs, ws = set(g), set(w)
         raise AssertionError(
