@@ -5,14 +5,19 @@ one task; with one message carrying a tenth of the topic, or one partition
 holding a third of the rows, that task becomes the whole job. These helpers cut
 each key's order range into buckets (offset ranges or time ranges) instead:
 
-1. aggregate per (key, bucket), a small table after the partial aggregate;
-2. combine the buckets before each bucket per key (a window over bucket
-   aggregates only);
-3. join that prefix back and finish with a window per (key, bucket).
-
-The final window reuses the join's hash partitioning on (key, bucket), so the
+1. one shuffle on (key, bucket) and a window per bucket: the running value
+   inside the bucket and a summary of the whole bucket (count, sum, max, last);
+2. one summary row per (key, bucket), taken from the already partitioned rows,
+   and a window over those rows per key: the combined summary of all earlier
+   buckets;
+3. a join of that prefix back onto the rows, which are still partitioned on
+   (key, bucket), so only the small prefix table moves (or is broadcast when
+   adaptive execution measures it small).
+
+Both branches read the same exchange, which Spark computes once and reuses, so
+the input (often a scan, a dedupe and a tokenizer) is not evaluated twice. The
 rows of a hot key spread over as many tasks as it has buckets. Results equal the
-single-window form exactly. Key columns must not be null.
+single-window form exactly. Rows with a null key or bucket are dropped.
 """
 
 from __future__ import annotations
@@ -39,16 +44,31 @@ def time_bucket(ts: Column | str, width_micros: int) -> Column:
     return ((us - F.pmod(us, F.lit(width_micros))) / F.lit(width_micros)).cast("bigint")
 
 
-_B, _PRE = "__bucket", "__prefix"
+_B, _PRE, _IN, _PART = "__bucket", "__prefix", "__in", "__part"
 
 
-def _with_prefix(df: DataFrame, keys: Sequence[str], bucket: Column, agg: Column, combine: str) -> DataFrame:
+def _bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, within, part, prefix) -> DataFrame:
+    """Rows of ``df`` with ``__in`` (a window expression over the bucket, ordered)
+    and ``__prefix`` (``prefix`` of the bucket summaries ``part`` of earlier buckets)."""
+    keys = list(keys)
     d = df.withColumn(_B, bucket)
-    per = d.groupBy(*keys, _B).agg(agg.alias("__part"))
-    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    fn = F.sum if combine == "sum" else F.max
-    per = per.select(*keys, _B, fn("__part").over(earlier).alias(_PRE))
-    return d.join(per, [*keys, _B])
+    d = d.where(F.col(_B).isNotNull())
+    for k in keys:
+        d = d.where(F.col(k).isNotNull())
+    wb = Window.partitionBy(*keys, _B)
+    w = wb.orderBy(*order)
+    d = d.withColumn(_IN, within(w)).withColumn(_PART, part(wb, w))
+    # Counting a struct of every column keeps the same columns alive in both
+    # branches, so their plans below the shared exchange are identical and
+    # Spark evaluates the input once and reuses the shuffle.
+    per = d.groupBy(*keys, _B).agg(F.first(_PART).alias(_PART), F.count(F.struct(*d.columns)).alias("__rows"))
+    earlier = Window.partitionBy(*keys).orderBy(_B)
+    per = per.select(*keys, _B, prefix(F.col(_PART), earlier).alias(_PRE))
+    return d.join(per, [*keys, _B]).drop(_PART)
+
+
+def _all_before(w: Window) -> Window:
+    return w.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def running_count(
@@ -58,38 +78,50 @@ def running_count(
 
     ``bucket`` must be non-decreasing in ``order``; ``order`` must be unique per key.
     """
-    j = _with_prefix(df, keys, bucket, F.count(F.lit(1)), "sum")
-    w = Window.partitionBy(*keys, _B).orderBy(*order)
-    return j.withColumn(out, F.coalesce(F.col(_PRE), F.lit(0)) + F.row_number().over(w)).drop(_B, _PRE)
+    j = _bucketed(
+        df, keys, order, bucket,
+        lambda w: F.row_number().over(w),
+        lambda wb, w: F.count(F.lit(1)).over(wb),
+        lambda c, e: F.sum(c).over(_all_before(e)),
+    )
+    return j.withColumn(out, F.coalesce(F.col(_PRE), F.lit(0)) + F.col(_IN)).drop(_B, _PRE, _IN)
 
 
 def running_sum(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = sum of ``value`` over rows with the same keys up to and including this one."""
-    j = _with_prefix(df, keys, bucket, F.sum(value), "sum")
-    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return j.withColumn(out, F.coalesce(F.col(_PRE), F.lit(0)) + F.sum(value).over(w)).drop(_B, _PRE)
+    j = _bucketed(
+        df, keys, order, bucket,
+        lambda w: F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        lambda wb, w: F.sum(value).over(wb),
+        lambda c, e: F.sum(c).over(_all_before(e)),
+    )
+    return j.withColumn(out, F.coalesce(F.col(_PRE), F.lit(0)) + F.col(_IN)).drop(_B, _PRE, _IN)
 
 
 def max_before(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = greatest ``value`` over rows with the same keys strictly earlier; null if none."""
-    j = _with_prefix(df, keys, bucket, F.max(value), "max")
-    w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return j.withColumn(out, F.greatest(F.col(_PRE), F.max(value).over(w))).drop(_B, _PRE)
+    j = _bucketed(
+        df, keys, order, bucket,
+        lambda w: F.max(value).over(_all_before(w)),
+        lambda wb, w: F.max(value).over(wb),
+        lambda c, e: F.max(c).over(_all_before(e)),
+    )
+    return j.withColumn(out, F.greatest(F.col(_PRE), F.col(_IN))).drop(_B, _PRE, _IN)
 
 
 def previous_value(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str, out: str
 ) -> DataFrame:
     """``out`` = ``value`` of the previous row with the same keys in ``order``; null for the first."""
-    d = df.withColumn(_B, bucket)
-    last = F.max_by(F.col(value), F.struct(*order))
-    per = d.groupBy(*keys, _B).agg(last.alias("__last"))
-    per = per.select(*keys, _B, F.lag("__last").over(Window.partitionBy(*keys).orderBy(_B)).alias(_PRE))
-    j = d.join(per, [*keys, _B])
-    w = Window.partitionBy(*keys, _B).orderBy(*order)
-    prev = F.when(F.row_number().over(w) == 1, F.col(_PRE)).otherwise(F.lag(value).over(w))
-    return j.withColumn(out, prev).drop(_B, _PRE)
+    j = _bucketed(
+        df, keys, order, bucket,
+        lambda w: F.struct(F.row_number().over(w).alias("n"), F.lag(value).over(w).alias("v")),
+        lambda wb, w: F.last(value).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        lambda c, e: F.lag(c).over(e),
+    )
+    prev = F.when(F.col(f"{_IN}.n") == 1, F.col(_PRE)).otherwise(F.col(f"{_IN}.v"))
+    return j.withColumn(out, prev).drop(_B, _PRE, _IN)

@@ -65,11 +65,17 @@ def read_records(spark: SparkSession, tables_dir: str, name: str = "topic_record
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record identity (topic, partition, offset).
 
-    Deliveries of one record are equal in every column, so any row stands for the
-    record. The shuffle is hashed on the full identity, which spreads a hot
+    Deliveries of one record are equal in every column, so a plain ``distinct``
+    over whatever columns are kept (they must include the identity) gives one
+    row per record. It is a hash aggregate with a map-side step, so repeats of
+    a record in the same task, the usual case for redeliveries, never cross the
+    network; the shuffle is hashed on every kept column, which spreads a hot
     partition over all reducers.
     """
-    return records.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in records.columns]
+    if missing:
+        raise ValueError(f"record identity columns missing: {missing}")
+    return records.distinct()
 
 
 def decode(records: DataFrame) -> DataFrame:
