@@ -68,6 +68,8 @@ STREAM_CASES = {
     "topic_roundtrip": (streams.topic_roundtrip, S.ROUNDTRIP_RECORDS_SQL),
     "daily_cumulative_token_totals": (streams.daily_cumulative_token_totals, S.DAILY_TOKEN_TOTALS_SQL),
     "daily_incremental_message_counts": (streams.daily_incremental_message_counts, S.DAILY_RUN_MESSAGE_COUNTS_SQL),
+    "resume_message_counter": (streams.resume_message_counter, S.RESUMED_MESSAGE_COUNTS_SQL),
+    "resume_list_sink": (streams.resume_list_sink, S.RESUMED_LIST_ENTRIES_SQL),
 }
 
 

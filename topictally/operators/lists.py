@@ -14,7 +14,7 @@ from topictally.operators.running import OFFSET_BUCKET, running_count
 LIST_COLUMNS = ["list_key", "idx", "element"]
 
 
-def _order_bucket() -> F.Column:
+def list_order_bucket() -> F.Column:
     o = F.col("offset")
     return F.struct("topic", "partition", ((o - F.pmod(o, F.lit(OFFSET_BUCKET))) / OFFSET_BUCKET).cast("bigint"))
 
@@ -27,7 +27,7 @@ def append_entries(msgs: DataFrame, stored: DataFrame | None = None) -> DataFram
     (topic, partition, offset), so lower offsets of a partition get lower idx.
     """
     d = msgs.select("topic", "partition", "offset", F.col("value").alias("list_key"))
-    numbered = running_count(d, ["list_key"], ["topic", "partition", "offset"], _order_bucket(), out="n")
+    numbered = running_count(d, ["list_key"], ["topic", "partition", "offset"], list_order_bucket(), out="n")
     if stored is None:
         base = numbered.withColumn("idx", F.col("n") - 1)
     else:

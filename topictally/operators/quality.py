@@ -98,14 +98,21 @@ def partition_stats(delivered: DataFrame) -> DataFrame:
 
 
 def key_reuse(records: DataFrame) -> DataFrame:
-    """Decoded keys carried by two or more distinct records of a topic."""
+    """Decoded keys carried by two or more distinct records of a topic.
+
+    Nearly every key is unique, so keys seen twice are found first with a
+    plain count (a small row per record, no values moved); only their records
+    are then joined back and described.
+    """
     k = records.where(F.col("key").isNotNull()).withColumn("key", decode_utf8("key"))
-    g = k.groupBy("topic", "key").agg(
+    twice = k.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records")).where(F.col("records") >= 2)
+    reused = k.join(twice.select("topic", "key"), ["topic", "key"], "left_semi")
+    g = reused.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("partition").alias("partitions"),
         F.count_distinct(F.struct("value")).alias("distinct_values"),
     )
-    return g.where(F.col("records") >= 2)
+    return g
 
 
 def vocabulary_coverage(totals: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -269,3 +269,38 @@ def watermarked_window_counts(spark: SparkSession, d: str, delay: str = "10 seco
     q = jobs.watermarked_window_counts(topic_stream(spark, _records_path(d)), f"{run}/out", f"{run}/checkpoint", delay)
     jobs.await_done(q)
     return spark.read.schema("window_start timestamp, word string, cnt bigint").parquet(f"{run}/out")
+
+
+def resume_message_counter(spark: SparkSession, d: str) -> DataFrame:
+    """The tally group restarted from its saved counts and positions, consuming topic words as a stream.
+
+    The counter's first batch starts from the snapshot: counts per
+    (partition, message) and the next offset per partition; records below it
+    are skipped, later ones continue the saved counts.
+    """
+    snap = read_table(spark, d, "count_snapshot").where(F.col("group_id") == "tally")
+    saved = snap.groupBy("topic", "partition", "word").agg(F.sum("cnt").alias("cnt"))
+    positions = snap.groupBy("topic", "partition").agg(F.max("through_offset").alias("next_offset"))
+    c, _ = _consume(
+        spark, d, "resume_message_counter", K.message_count_step, [WORDS], text=True,
+        initial_state=saved, initial_positions=positions,
+    )
+    return c.output(spark).select("topic", "partition", "offset", "word", "cnt", "line")
+
+
+def resume_list_sink(spark: SparkSession, d: str) -> DataFrame:
+    """The lister group restarted from its committed positions, appending after the stored lists.
+
+    Returns the appended entries only; the new positions are the consumer's.
+    """
+    from topictally.operators.commits import positions as committed
+
+    stored = read_table(spark, d, "list_snapshot")
+    pos = committed(read_table(spark, d, "consumer_commits"), "lister").select(
+        "topic", "partition", F.col("committed_offset").alias("next_offset")
+    )
+    c, _ = _consume(
+        spark, d, "resume_list_sink", K.list_append_step, [WORDS],
+        initial_state=K.stored_list_lengths(stored), initial_positions=pos,
+    )
+    return c.output(spark).select("list_key", "idx", "element")

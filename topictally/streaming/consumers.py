@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from topictally.functions.text import count_line, decode_utf8
 from topictally.operators import counts
-from topictally.operators.lists import _order_bucket
+from topictally.operators.lists import list_order_bucket
 from topictally.operators.running import offset_bucket, running_count
 from topictally.operators.tokens import normalized_tokens, split_words
-from topictally.sources.records import RECORD_ID
+from topictally.sources.records import distinct_records
 from topictally.streaming import folders
 
 PARTITION_KEY = ["topic", "partition"]
@@ -42,7 +42,7 @@ Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame | None
 
 def unseen_records(batch: DataFrame, positions: DataFrame | None) -> DataFrame:
     """Distinct records of the batch at or past their partition's committed position."""
-    d = batch.dropDuplicates(RECORD_ID)
+    d = distinct_records(batch)
     if positions is None:
         return d
     j = d.join(positions, PARTITION_KEY, "left")
@@ -109,7 +109,7 @@ def token_count_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataF
 def list_append_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Entries appended to the list named by each message; state is each list's length."""
     m = decoded_messages(records).select("topic", "partition", "offset", F.col("value").alias("list_key"))
-    rows, new = continue_counts(m, saved, ["list_key"], ["topic", "partition", "offset"], _order_bucket())
+    rows, new = continue_counts(m, saved, ["list_key"], ["topic", "partition", "offset"], list_order_bucket())
     out = rows.select("list_key", (F.col("cnt") - 1).cast("bigint").alias("idx"), F.col("list_key").alias("element"))
     return out, new
 
