@@ -166,9 +166,12 @@ def watermarked_window_counts(
     """Event-time window counts of space-split tokens, each window written once when it closes.
 
     Records older than the watermark (latest record time minus ``delay``) when
-    they arrive are dropped; the state of closed windows is released.
+    they arrive are dropped; Spark judges lateness against the watermark of the
+    previous micro-batch. The state of closed windows is released.
     """
-    m = decoded_messages(stream.withWatermark("timestamp", delay))
+    # Repeated deliveries carry the same timestamp, so dropping them within the
+    # watermark keeps the dedupe state bounded by the delay.
+    m = decoded_messages(stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID))
     t = split_words(m)
     c = t.groupBy(F.window("timestamp", f"{seconds} seconds").alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
     out = c.select(F.col("w.start").alias("window_start"), "word", "cnt")
