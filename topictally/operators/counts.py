@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topictally.functions.text import count_line, pair_line
-from topictally.functions.time import MICROS_PER_DAY, window_start
-from topictally.operators.running import offset_bucket, running_count, running_sum, time_bucket
+from topictally.functions.time import window_start
+from topictally.operators.running import offset_bucket, running_count
 
 PARTITION_KEY = ["topic", "partition"]
 
@@ -58,12 +58,12 @@ def with_count_line(df: DataFrame, word: str = "word", cnt: str = "cnt") -> Data
 def cumulative_window_counts(counts: DataFrame) -> DataFrame:
     """Add ``total``: the token's count over all windows starting at or before this one.
 
-    Windows of a token are bucketed by UTC day, so one token's history is spread
-    over one task per day.
+    A plain window per token is safe here: the count table holds at most one
+    row per token and window, so a token's rows are bounded by the time span
+    divided by the window length, however much data the windows summarize.
     """
-    return running_sum(
-        counts, ["word"], ["window_start"], time_bucket("window_start", MICROS_PER_DAY), "cnt", "total"
-    )
+    w = Window.partitionBy("word").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumn("total", F.sum("cnt").over(w))
 
 
 def top_k(

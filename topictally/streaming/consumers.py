@@ -36,8 +36,12 @@ from topictally.streaming import folders
 
 PARTITION_KEY = ["topic", "partition"]
 
-# step(new_records, previous_state or None) -> (output, new_state or None)
-Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame | None]]
+# step(new_records, previous_state or None) -> (output, next_state), where
+# next_state(output as written) gives the new state, or is None for no state.
+# Deriving the state from the written output (read back from its files) means
+# the batch is not decoded and tokenized a second time.
+NextState = Callable[[DataFrame], DataFrame] | None
+Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, NextState]]
 
 
 def unseen_records(batch: DataFrame, positions: DataFrame | None) -> DataFrame:
@@ -67,54 +71,68 @@ def decoded_messages(records: DataFrame) -> DataFrame:
 
 def continue_counts(
     items: DataFrame, saved: DataFrame | None, keys: Sequence[str], order: Sequence[str], bucket
-) -> tuple[DataFrame, DataFrame]:
-    """Running counts of ``items`` per ``keys`` continuing ``saved`` (keys, cnt); returns (rows, new saved).
-
-    Keys must not be null.
-    """
+) -> DataFrame:
+    """Running counts ``cnt`` of ``items`` per ``keys``, continuing ``saved`` (keys, cnt). Keys must not be null."""
     keys = list(keys)
     numbered = running_count(items, keys, order, bucket, out="__n")
-    totals = items.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
     if saved is None:
-        return numbered.withColumn("cnt", F.col("__n")).drop("__n"), totals
+        return numbered.withColumn("cnt", F.col("__n")).drop("__n")
     prev = saved.select(*keys, F.col("cnt").alias("__saved"))
-    rows = numbered.join(prev, keys, "left").withColumn(
+    return numbered.join(prev, keys, "left").withColumn(
         "cnt", F.coalesce(F.col("__saved"), F.lit(0)) + F.col("__n")
     ).drop("__n", "__saved")
-    new_saved = saved.select(*keys, "cnt").unionByName(totals).groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
-    return rows, new_saved
+
+
+def merged_counts(saved: DataFrame | None, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Saved counts updated with the latest count per key (counts only grow)."""
+    keys = list(keys)
+    if saved is None:
+        return latest
+    both = saved.select(*keys, "cnt").unionByName(latest.select(*keys, "cnt"))
+    return both.groupBy(*keys).agg(F.max("cnt").alias("cnt"))
 
 
 # Steps of the consumer groups
 
 
-def message_count_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def _latest_per_key(keys: Sequence[str], saved: DataFrame | None) -> NextState:
+    keys = list(keys)
+    return lambda written: merged_counts(saved, written.groupBy(*keys).agg(F.max("cnt").alias("cnt")), keys)
+
+
+def message_count_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, NextState]:
     """Running count per whole message and partition, with the '(word, cnt)' log line."""
+    keys = [*PARTITION_KEY, "word"]
     m = decoded_messages(records).select("topic", "partition", "offset", F.col("value").alias("word"))
-    rows, new = continue_counts(m, saved, [*PARTITION_KEY, "word"], ["offset"], offset_bucket("offset"))
+    rows = continue_counts(m, saved, keys, ["offset"], offset_bucket("offset"))
     out = rows.select("topic", "partition", "offset", "word", "cnt", count_line("word", "cnt").alias("line"))
-    return out, new
+    return out, _latest_per_key(keys, saved)
 
 
-def token_count_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def token_count_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, NextState]:
     """Running count per normalized token and partition, with the '(word, cnt)' line."""
+    keys = [*PARTITION_KEY, "word"]
     t = normalized_tokens(decoded_messages(records).drop("timestamp"))
-    rows, new = continue_counts(t, saved, [*PARTITION_KEY, "word"], ["offset", "pos"], offset_bucket("offset"))
+    rows = continue_counts(t, saved, keys, ["offset", "pos"], offset_bucket("offset"))
     out = rows.select(
         "topic", "partition", "offset", "pos", "word", "cnt", count_line("word", "cnt").alias("line")
     )
-    return out, new
+    return out, _latest_per_key(keys, saved)
 
 
-def list_append_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def list_append_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, NextState]:
     """Entries appended to the list named by each message; state is each list's length."""
     m = decoded_messages(records).select("topic", "partition", "offset", F.col("value").alias("list_key"))
-    rows, new = continue_counts(m, saved, ["list_key"], ["topic", "partition", "offset"], list_order_bucket())
+    rows = continue_counts(m, saved, ["list_key"], ["topic", "partition", "offset"], list_order_bucket())
     out = rows.select("list_key", (F.col("cnt") - 1).cast("bigint").alias("idx"), F.col("list_key").alias("element"))
-    return out, new
+
+    def next_state(written: DataFrame) -> DataFrame:
+        return merged_counts(saved, written.groupBy("list_key").agg((F.max("idx") + 1).alias("cnt")), ["list_key"])
+
+    return out, next_state
 
 
-def window_count_step(records: DataFrame, saved: DataFrame | None, seconds: int = 5) -> tuple[DataFrame, None]:
+def window_count_step(records: DataFrame, saved: DataFrame | None, seconds: int = 5) -> tuple[DataFrame, NextState]:
     """This batch's space-split token counts per window of record time (no state kept).
 
     A window cut by batch boundaries gets a partial count from each batch; the
@@ -169,17 +187,19 @@ class Consumer:
         batch = batch.persist()
         try:
             fresh = unseen_records(batch, positions)
-            out, new_state = self.step(fresh, state)
-            out.write.mode("overwrite").parquet(f"{self.output_dir}/batch_id={batch_id}")
+            out, next_state = self.step(fresh, state)
+            out_path = f"{self.output_dir}/batch_id={batch_id}"
+            out.write.mode("overwrite").parquet(out_path)
+            written = spark.read.parquet(out_path)
             if self.text_dir is not None:
-                lines = spark.read.parquet(f"{self.output_dir}/batch_id={batch_id}")
-                order = [c for c in ("topic", "partition", "offset", "pos") if c in lines.columns]
-                lines.repartition(*PARTITION_KEY).sortWithinPartitions(*order).select("line").write.mode(
+                order = [c for c in ("topic", "partition", "offset", "pos") if c in written.columns]
+                written.repartition(*PARTITION_KEY).sortWithinPartitions(*order).select("line").write.mode(
                     "overwrite"
                 ).text(f"{self.text_dir}/batch_id={batch_id}")
-            if new_state is not None:
-                folders.write_version(new_state, f"{self.state_dir}/state", batch_id)
-            folders.write_version(advance_positions(positions, fresh), f"{self.state_dir}/positions", batch_id)
+            if next_state is not None:
+                folders.write_version(next_state(written), f"{self.state_dir}/state", batch_id)
+            # Records below the position never raise it, so the raw batch gives the same positions.
+            folders.write_version(advance_positions(positions, batch), f"{self.state_dir}/positions", batch_id)
         finally:
             batch.unpersist()
 
