@@ -51,6 +51,8 @@ BATCH_CASES = {
     "late_records": (batch.late_records, S.LATE_RECORDS_SQL),
     "offset_gaps": (batch.offset_gaps, S.OFFSET_GAPS_SQL),
     "partition_stats": (batch.partition_stats, S.PARTITION_STATS_SQL),
+    "partition_skew": (batch.partition_skew, S.PARTITION_SKEW_SQL),
+    "commit_intervals": (batch.commit_intervals, S.COMMIT_INTERVALS_SQL),
     "key_reuse": (batch.key_reuse, S.KEY_REUSE_SQL),
     "vocabulary_coverage": (batch.vocabulary_coverage, S.VOCABULARY_COVERAGE_SQL),
     "out_of_vocabulary_messages": (batch.out_of_vocabulary_messages, S.OUT_OF_VOCABULARY_SQL),

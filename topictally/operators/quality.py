@@ -173,3 +173,19 @@ def message_length_stats(records: DataFrame) -> DataFrame:
         F.sum(F.size(word_tokens("v"))).cast("bigint").alias("word_tokens"),
     )
     return s.withColumn("avg_bytes", F.col("total_bytes") / F.col("messages"))
+
+
+def partition_skew(records: DataFrame) -> DataFrame:
+    """Per (topic, partition): distinct records, share of the topic, and size relative to the topic's mean partition.
+
+    Hot partitions make one task do a large part of every per-partition job;
+    this table shows how uneven the partitions are before jobs are sized.
+    """
+    per = records.groupBy(*PARTITION_KEY).agg(F.count(F.lit(1)).alias("records"))
+    topic = per.groupBy("topic").agg(F.sum("records").alias("__t"), F.avg("records").alias("__m"))
+    j = per.join(topic, "topic")
+    return j.select(
+        *PARTITION_KEY, "records",
+        (F.col("records") / F.col("__t")).alias("share"),
+        (F.col("records") / F.col("__m")).alias("vs_mean"),
+    )

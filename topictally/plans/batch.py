@@ -189,6 +189,11 @@ def commit_time_lag(spark: SparkSession, d: str) -> DataFrame:
     return C.commit_time_lag(recs, _commits(spark, d))
 
 
+def commit_intervals(spark: SparkSession, d: str) -> DataFrame:
+    """Commits and the mean and longest time between consecutive commits per group and partition."""
+    return C.commit_intervals(_commits(spark, d))
+
+
 def member_activity(spark: SparkSession, d: str) -> DataFrame:
     """Commits, partitions and time range per group member."""
     return C.member_activity(_commits(spark, d))
@@ -281,6 +286,11 @@ def offset_gaps(spark: SparkSession, d: str) -> DataFrame:
     return quality.offset_gaps(_distinct(spark, d))
 
 
+def partition_skew(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct records per partition, its share of the topic and its size against the topic's mean."""
+    return quality.partition_skew(_distinct(spark, d).select(*RECORD_ID))
+
+
 def partition_stats(spark: SparkSession, d: str) -> DataFrame:
     """Volume and quality figures per topic partition."""
     return quality.partition_stats(read_records(spark, d))

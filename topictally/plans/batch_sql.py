@@ -320,6 +320,19 @@ SELECT word, cnt, trimmed_lower, trimmed_lower IN (SELECT word FROM vocabulary)
   FROM msg WHERE topic = 'words' AND v NOT IN (SELECT word FROM vocabulary) GROUP BY v)
 """
 
+PARTITION_SKEW_SQL = PRELUDE + """
+SELECT topic, partition, records, records / sum(records) OVER (PARTITION BY topic) AS share,
+       records / avg(records) OVER (PARTITION BY topic) AS vs_mean
+FROM (SELECT topic, partition, count(*) AS records FROM rec GROUP BY ALL)
+"""
+
+COMMIT_INTERVALS_SQL = PRELUDE + """
+SELECT group_id, topic, partition, count(*) AS commits, avg(gap) AS avg_interval_ms, max(gap) AS max_interval_ms
+FROM (SELECT *, epoch_ms(commit_ts) - epoch_ms(lag(commit_ts) OVER (
+        PARTITION BY group_id, topic, partition ORDER BY commit_ts, committed_offset)) AS gap FROM cm)
+GROUP BY ALL
+"""
+
 # Streaming jobs: their final output equals a batch statement over the whole table.
 
 MESSAGE_COUNT_LINES_SQL = PRELUDE + """
