@@ -38,7 +38,7 @@ def test_watermark_drops_records_that_arrive_too_late(spark):
     landing = f"{run}/landing"
     _stage(spark, landing, [_rec(o, o, "pell lun") for o in range(60)], 0)
     _stage(spark, landing, [_rec(60, 200, "pell")], 1)
-    # Spark judges lateness against the previous batch's watermark (190 s here);
+    # Spark measures lateness against the previous batch's watermark (190 s here);
     # this record is 180 s behind it and is dropped.
     _stage(spark, landing, [_rec(61, 20, "late"), _rec(62, 210, "pell")], 2)
     _stage(spark, landing, [_rec(63, 400, "pell")], 3)

@@ -3,8 +3,9 @@
 Streaming jobs keep checkpoints, consumer state and outputs as files. On a
 cluster they must live in shared storage, so every run folder is created below
 ``spark.checkpoint.dir`` (or the checkpoint folder set on the SparkContext).
-Only when neither is set, as in a local test session, a fresh local folder is
-made and registered as the context's checkpoint folder.
+Only when neither is set in a local session, as in tests, a fresh local folder
+is made and registered as the context's checkpoint folder; on a cluster that is
+an error.
 
 A versioned table is a folder ``<root>/v=<n>`` per version; version n is
 complete once its ``_SUCCESS`` marker exists, so a version half-written by a
@@ -25,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder before running streaming jobs on a cluster")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="topictally-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -166,7 +166,7 @@ def watermarked_window_counts(
     """Event-time window counts of space-split tokens, each window written once when it closes.
 
     Records older than the watermark (latest record time minus ``delay``) when
-    they arrive are dropped; Spark judges lateness against the watermark of the
+    they arrive are dropped; Spark measures lateness against the watermark of the
     previous micro-batch. The state of closed windows is released.
     """
     # Repeated deliveries carry the same timestamp, so dropping them within the
