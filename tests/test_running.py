@@ -42,3 +42,33 @@ def test_hot_key_counts_run_one_to_n(spark):
     df = spark.range(0, 5000).select(F.lit("hot").alias("k"), F.col("id").alias("o"))
     got = running_count(df, ["k"], ["o"], offset_bucket("o", 97))
     assert [r["cnt"] for r in got.orderBy("o").select("cnt").collect()] == list(range(1, 5001))
+
+
+positions_strategy = st.lists(
+    st.tuples(st.sampled_from(["g1", "g2"]), st.integers(0, 1), st.integers(0, 70)),
+    min_size=1, max_size=6, unique_by=lambda r: (r[0], r[1]),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    offsets=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 60)), min_size=1, max_size=50, unique=True),
+    pos=positions_strategy,
+    width=st.integers(1, 9),
+)
+def test_lag_and_unconsumed_any_bucket_width(spark, offsets, pos, width):
+    from topictally.operators.commits import consumer_lag, unconsumed
+
+    recs = spark.createDataFrame([("t", p, o) for p, o in offsets], "topic string, partition int, offset bigint")
+    commits = spark.createDataFrame(
+        [(g, "t", p, c, "2026-01-01 00:00:00", "m") for g, p, c in pos],
+        "group_id string, topic string, partition int, committed_offset bigint, commit_ts string, member_id string",
+    ).withColumn("commit_ts", F.to_timestamp("commit_ts"))
+    want_behind = {
+        (g, p): sum(1 for rp, ro in offsets if rp == p and ro >= c) for g, p, c in pos
+    }
+    got = {(r.group_id, r.partition): r.records_behind for r in consumer_lag(recs, commits, width).collect()}
+    assert got == want_behind
+    want_rows = sorted((g, p, o) for g, p, c in pos for rp, o in offsets if rp == p and o >= c)
+    got_rows = sorted((r.group_id, r.partition, r.offset) for r in unconsumed(recs, commits, width).collect())
+    assert got_rows == want_rows
