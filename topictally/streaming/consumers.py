@@ -193,9 +193,10 @@ class Consumer:
             written = spark.read.parquet(out_path)
             if self.text_dir is not None:
                 order = [c for c in ("topic", "partition", "offset", "pos") if c in written.columns]
-                written.repartition(*PARTITION_KEY).sortWithinPartitions(*order).select("line").write.mode(
-                    "overwrite"
-                ).text(f"{self.text_dir}/batch_id={batch_id}")
+                # A range sort keeps the log in record order and splits a hot partition over many files.
+                written.orderBy(*order).select("line").write.mode("overwrite").text(
+                    f"{self.text_dir}/batch_id={batch_id}"
+                )
             if next_state is not None:
                 folders.write_version(next_state(written), f"{self.state_dir}/state", batch_id)
             # Records below the position never raise it, so the raw batch gives the same positions.
