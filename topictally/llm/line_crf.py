@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from topictally.llm.gradient import ascend
+
 
 @dataclass(frozen=True)
 class LineField:
@@ -67,26 +69,27 @@ def _by_position(doc: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndar
     return np.split(by_place, np.cumsum(np.bincount(place))[:-1]) if len(doc) else [], starts, sizes
 
 
-def fit_field(features: np.ndarray, doc: np.ndarray, labels: np.ndarray, steps: int = 120, ridge: float = 1e-3) -> LineField:
-    """Maximum likelihood by gradient steps with adaptive rates.
+def fit_field(features: np.ndarray, doc: np.ndarray, labels: np.ndarray, steps: int = 120) -> LineField:
+    """Maximum likelihood for lines with the given labels.
 
-    ``labels`` has each line's label. The gradient is what the labels show minus what the
-    field expects. Without lines the field is neutral: every line is as likely good as bad.
+    The gradient is what the labels show minus what the field expects. Without lines the
+    field is neutral: every line is as likely good as bad.
     """
     width = features.shape[1]
-    value, mean, square = np.zeros(width + 5), np.zeros(width + 5), np.zeros(width + 5)
     if not len(doc):
-        return LineField(value[:width], 0.0, np.zeros((2, 2)))
+        return LineField(np.zeros(width), 0.0, np.zeros((2, 2)))
     scale = features.std(0) + 1e-3
-    features = features / scale
+    scaled = features / scale
     pairs = np.flatnonzero(doc[1:] == doc[:-1])
     seen = np.bincount(labels[pairs] * 2 + labels[pairs + 1], minlength=4).astype(float)
-    for step in range(1, steps + 1):
-        field = LineField(value[:width], float(value[width]), value[width + 1 :].reshape(2, 2))
-        good, moved, _ = field.marginals(features, doc)
+
+    def field(value: np.ndarray) -> LineField:
+        return LineField(value[:width], float(value[width]), value[width + 1 :].reshape(2, 2))
+
+    def gradient(value: np.ndarray) -> np.ndarray:
+        good, moved, _ = field(value).marginals(scaled, doc)
         error = labels - good
-        gradient = np.r_[error @ features, error.sum(), seen - moved.ravel()] / len(doc) - ridge * value
-        mean = 0.9 * mean + 0.1 * gradient
-        square = 0.99 * square + 0.01 * gradient**2
-        value = value + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return LineField(value[:width] / scale, float(value[width]), value[width + 1 :].reshape(2, 2))
+        return np.r_[error @ scaled, error.sum(), seen - moved.ravel()] / len(doc)
+
+    fitted = field(ascend(width + 5, gradient, steps))
+    return LineField(fitted.weights / scale, fitted.bias, fitted.moves)

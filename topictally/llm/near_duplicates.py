@@ -252,3 +252,14 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> Da
     return named.select(
         "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept")
     )
+
+
+def keep_one_of_each(documents: DataFrame, like: Similarity = Similarity()) -> DataFrame:
+    """The documents, all columns, without those that have a near copy with a smaller doc_id.
+
+    Of rows that repeat a doc_id with the same words one stays. Rows without a doc_id stay
+    unless a document with one is their near copy.
+    """
+    groups = near_duplicates(documents, like)
+    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
+    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)

@@ -10,8 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topictally.llm.language_model import score_texts
 from topictally.llm.near_duplicates import Similarity, near_duplicates
+from topictally.llm.nearest import nearest_vectors
 from topictally.llm.packing import pack_documents
+from topictally.llm.page_text import extract_text, learn_pages
 from topictally.llm.quality import apply_rules, learn_field, score_quality
 from topictally.llm.round_trip import encode_and_decode
 from topictally.llm.secrets import scan_documents
@@ -83,3 +86,21 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), Similarity(words=2))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document by a language model learned from nine tenths of them."""
+    held_out = F.coalesce(_remainder(10) == 0, F.lit(False))
+    scored = score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return extract_text(pages, learn_pages(pages))
