@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from topictally.streaming.folders import new_run_folder
@@ -16,7 +17,7 @@ SLICE_BYTES = 8 << 20
 def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into row ranges whose texts hold about ``most_bytes``; a longer text is a slice of its own."""
     texts, start, held = batch.column(batch.schema.get_field_index(column)), 0, 0
-    lengths = pa.compute.binary_length(texts).fill_null(0).to_pylist()
+    lengths = pc.binary_length(texts).fill_null(0).to_pylist()
     for i, n in enumerate(lengths):
         if held and held + n > most_bytes:
             yield batch.slice(start, i - start)

@@ -6,6 +6,7 @@ import re
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [t or "" for t in batch.column("text").to_pylist()]
         counts = token_counter(tokenizer).count(texts)
-        sizes = pa.compute.binary_length(batch.column("text")).fill_null(0).cast(pa.int64())
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).cast(pa.int64())
         return pa.record_batch([batch.column("doc_id"), sizes, pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     counted = map_slices(documents.select("doc_id", "text"), work, "doc_id bigint, n_bytes bigint, n_tokens bigint")
