@@ -75,8 +75,8 @@ def test_generated_records_are_repeatable_and_uniform(spark, sf001):
     assert a.select("key").distinct().count() == 120_000
     assert all(UUID4.match(r["key"]) for r in a.limit(2000).collect())
     shares = a.groupBy("value").count().collect()
-    assert len(shares) == len(words)
-    assert all(abs(r["count"] / 120_000 - 1 / len(words)) < 0.01 for r in shares)
+    assert len(shares) == words.size
+    assert all(abs(r["count"] / 120_000 - 1 / words.size) < 0.01 for r in shares)
     other = generate_words(spark, 1000, words, 7)
     assert other.join(a.limit(1000), "key").count() == 0
 

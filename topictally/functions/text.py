@@ -17,6 +17,22 @@ BLANK_CHARS = " \t\r\n"
 WORD_PATTERN = "[a-z0-9_]+"
 
 
+# Multi-byte UTF-8 sequences by length, each byte written as the Latin-1 character of its value.
+_UTF8 = {
+    2: r"[\xC2-\xDF][\x80-\xBF]",
+    3: r"(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]",
+    4: r"(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}",
+}
+# A byte above 0x7F at which no valid sequence starts and that isn't inside one.
+STRAY_BYTE = (
+    "(?!" + "|".join(_UTF8.values()) + ")"
+    + "".join(rf"(?<!(?={seq})[\xC2-\xF4][\x80-\xBF]{{0,{n - 2}}})" for n, seq in _UTF8.items())
+    + r"[\x80-\xFF]"
+)
+# The three bytes of U+FFFD in the same writing.
+REPLACEMENT = "\xEF\xBF\xBD"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -24,9 +40,14 @@ def _col(c: Column | str) -> Column:
 def decode_utf8(c: Column | str) -> Column:
     """Binary to text as UTF-8; each byte outside a valid sequence becomes U+FFFD.
 
-    Null stays null and empty bytes give the empty string.
+    Null stays null and empty bytes give the empty string. Only values with such a byte
+    are repaired: read as Latin-1, every byte is one character, and a pattern finds those
+    that belong to no valid sequence.
     """
-    return F.make_valid_utf8(_col(c).cast("string"))
+    text = _col(c).cast("string")
+    latin = F.decode(_col(c).cast("binary"), "ISO-8859-1")
+    repaired = F.encode(F.regexp_replace(latin, STRAY_BYTE, REPLACEMENT), "ISO-8859-1").cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
 def is_valid_utf8(c: Column | str) -> Column:
@@ -61,12 +82,12 @@ def word_tokens(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """Empty, or only spaces, tabs, carriage returns and line feeds."""
-    return F.regexp_like(_col(c), F.lit("^[ \\t\\r\\n]*$"))
+    return F.btrim(_col(c), F.lit(BLANK_CHARS)) == ""
 
 
 def trim_blank_lower_ascii(c: Column | str) -> Column:
     """Strip leading and trailing blank characters and lower-case ASCII letters only."""
-    stripped = F.regexp_replace(_col(c), "^[ \\t\\r\\n]+|[ \\t\\r\\n]+$", "")
+    stripped = F.btrim(_col(c), F.lit(BLANK_CHARS))
     return F.translate(stripped, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 

@@ -23,7 +23,7 @@ def utc_timestamp(iso: str) -> Column:
     t = dt.datetime.fromisoformat(iso.replace("Z", "+00:00"))
     if t.tzinfo is None:
         t = t.replace(tzinfo=dt.timezone.utc)
-    us = int(t.timestamp()) * MICROS_PER_SECOND + t.microsecond
+    us = (t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(us))
 
 

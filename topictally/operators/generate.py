@@ -7,6 +7,7 @@ partitioning, retries or reruns.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,27 +16,29 @@ from topictally.functions.ids import uniform_index, uuid4_text
 from topictally.functions.text import receipt_line
 from topictally.functions.time import epoch_millis
 
-# Largest vocabulary held as a literal array in the plan; the producer keeps its
-# word list in memory, and a list this size is a few megabytes at most.
-MAX_VOCABULARY = 100_000
+@dataclass(frozen=True)
+class Vocabulary:
+    """Words numbered from 0 (columns ``pick``, ``value``), and how many there are."""
 
+    words: DataFrame
+    size: int
 
-def vocabulary_words(vocabulary: DataFrame) -> list[str]:
-    """The producer's word list in word_id order, after checking its size."""
-    n = vocabulary.count()
-    if n == 0 or n > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary must hold 1..{MAX_VOCABULARY} words, found {n}")
-    return [r["word"] for r in vocabulary.orderBy("word_id").select("word").collect()]
 
+def vocabulary_words(vocabulary: DataFrame) -> Vocabulary:
+    """The producer's words in word_id order; the ids must run from 1 without a gap."""
+    low, high, n = vocabulary.agg(F.min("word_id"), F.max("word_id"), F.count_distinct("word_id")).first()
+    if n == 0 or (low, high) != (1, n):
+        raise ValueError(f"word ids must run from 1 to the number of words, found {n} from {low} to {high}")
+    return Vocabulary(vocabulary.select((F.col("word_id") - 1).alias("pick"), F.col("word").alias("value")), n)
 
-def draw_words(seq_df: DataFrame, words: list[str], seed: int) -> DataFrame:
+
+def draw_words(seq_df: DataFrame, vocabulary: Vocabulary, seed: int) -> DataFrame:
     """Add ``key`` (UUID-4 text) and ``value`` (uniform vocabulary word) to rows with ``seq``."""
-    vocab = F.array(*[F.lit(w) for w in words])
-    pick = (uniform_index(seed, "seq", len(words)) + 1).cast("int")
-    return seq_df.withColumn("key", uuid4_text(seed, "seq")).withColumn("value", F.element_at(vocab, pick))
+    drawn = seq_df.withColumn("key", uuid4_text(seed, "seq")).withColumn("pick", uniform_index(seed, "seq", vocabulary.size))
+    return drawn.join(vocabulary.words, "pick").drop("pick")
 
 
-def generate_words(spark: SparkSession, n: int, words: list[str], seed: int = 42, partitions: int | None = None) -> DataFrame:
+def generate_words(spark: SparkSession, n: int, words: Vocabulary, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """``n`` keyed word records: seq, key, value."""
     base = spark.range(0, n, numPartitions=partitions).select(F.col("id").alias("seq"))
     return draw_words(base, words, seed)
@@ -44,7 +47,7 @@ def generate_words(spark: SparkSession, n: int, words: list[str], seed: int = 42
 def produce_words(
     spark: SparkSession,
     n: int,
-    words: list[str],
+    words: Vocabulary,
     seed: int = 42,
     topic: str = "words_out",
     start: dt.datetime = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc),

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictally.functions.text import count_line
+from topictally.operators.partitions import PARTITION_KEY, join_partitions
 from topictally.operators.running import offset_bucket, running_count
 
-PARTITION_KEY = ["topic", "partition"]
-
 
 def snapshot_positions(snapshot: DataFrame) -> DataFrame:
     """through_offset per (topic, partition) of a snapshot."""
@@ -23,7 +22,7 @@ def snapshot_positions(snapshot: DataFrame) -> DataFrame:
 
 def past_position(msgs: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or past their partition's start; partitions without a start keep everything."""
-    j = msgs.join(starts, PARTITION_KEY, "left")
+    j = join_partitions(msgs, starts)
     keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     return j.where(keep).drop("start_offset")
 
@@ -53,7 +52,7 @@ def merge_totals(msgs: DataFrame, snapshot: DataFrame) -> DataFrame:
 def check_snapshot(msgs: DataFrame, snapshot: DataFrame) -> DataFrame:
     """(partition, word) pairs where the saved count differs from a recount below through_offset."""
     pos = snapshot_positions(snapshot)
-    covered = msgs.join(pos, PARTITION_KEY).where(F.col("offset") < F.col("start_offset"))
+    covered = join_partitions(msgs, pos, "inner").where(F.col("offset") < F.col("start_offset"))
     recount = covered.groupBy(*PARTITION_KEY, F.col("value").alias("word")).agg(
         F.count(F.lit(1)).alias("recounted")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictally.functions.text import count_line, decode_utf8, receipt_line
@@ -11,7 +11,9 @@ from topictally.operators import commits as C
 from topictally.operators import counts, lists, quality, sketches, snapshots
 from topictally.operators.tokens import normalized_tokens as _normalized_tokens
 from topictally.operators.tokens import split_words as _split_words
+from topictally.operators.partitions import join_partitions
 from topictally.sources.records import RECORD_ID, decode, distinct_records, messages, read_records, read_table
+from topictally.streaming.folders import kept, kept_lines
 
 WORDS = "words"
 
@@ -20,8 +22,9 @@ def _msgs(spark: SparkSession, d: str, topic: str | None = None) -> DataFrame:
     return messages(read_records(spark, d), topic)
 
 
-def _distinct(spark: SparkSession, d: str) -> DataFrame:
-    return distinct_records(read_records(spark, d))
+def _distinct(spark: SparkSession, d: str, *columns: Column | str) -> DataFrame:
+    """Distinct records with their identity and ``columns`` only, so no other column is read or shuffled."""
+    return distinct_records(read_records(spark, d).select(*RECORD_ID, *columns))
 
 
 # Decoding, tokenizing and rendering
@@ -44,9 +47,9 @@ def normalized_tokens(spark: SparkSession, d: str) -> DataFrame:
 
 def send_receipts(spark: SparkSession, d: str) -> DataFrame:
     """The producer's receipt line per distinct record."""
-    r = decode(_distinct(spark, d))
+    r = decode(_distinct(spark, d, "key", "value", "timestamp"))
     line = receipt_line("key", "value", "topic", epoch_millis("timestamp"))
-    return r.select("topic", "partition", "offset", line.alias("line"))
+    return kept_lines(r.select("topic", "partition", "offset", line.alias("line")), "send-receipts")
 
 
 # Windowed and total counts
@@ -107,12 +110,12 @@ def message_first_last_seen(spark: SparkSession, d: str) -> DataFrame:
 
 def hourly_message_volume(spark: SparkSession, d: str) -> DataFrame:
     """Records, null values and distinct messages per topic and UTC hour."""
-    return quality.hourly_volume(_distinct(spark, d))
+    return quality.hourly_volume(_distinct(spark, d, "value", "timestamp"))
 
 
 def message_length_stats(spark: SparkSession, d: str) -> DataFrame:
     """Per topic: message sizes in bytes and characters, and token counts under both tokenizers."""
-    return quality.message_length_stats(_distinct(spark, d))
+    return quality.message_length_stats(_distinct(spark, d, "value"))
 
 
 # Running counts
@@ -132,7 +135,7 @@ def running_token_counts(spark: SparkSession, d: str) -> DataFrame:
 def count_log_lines(spark: SparkSession, d: str) -> DataFrame:
     """The running message counter's '(word, cnt)' line per record of topic words."""
     r = counts.running_message_counts(_msgs(spark, d, WORDS))
-    return r.select("topic", "partition", "offset", count_line("word", "cnt").alias("line"))
+    return kept_lines(r.select("topic", "partition", "offset", count_line("word", "cnt").alias("line")), "count-log")
 
 
 # Keyed lists
@@ -140,7 +143,7 @@ def count_log_lines(spark: SparkSession, d: str) -> DataFrame:
 
 def keyed_list_append(spark: SparkSession, d: str) -> DataFrame:
     """Lists built from empty by appending each words message to the list it names."""
-    return lists.append_entries(_msgs(spark, d, WORDS))
+    return kept(lists.append_entries(_msgs(spark, d, WORDS)), "keyed-lists")
 
 
 def list_lengths(spark: SparkSession, d: str) -> DataFrame:
@@ -167,13 +170,13 @@ def committed_positions(spark: SparkSession, d: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, d: str) -> DataFrame:
     """Offset lag and records behind per committed (group, topic, partition)."""
-    recs = _distinct(spark, d).select("topic", "partition", "offset", "timestamp")
+    recs = _distinct(spark, d, "timestamp")
     return C.consumer_lag(recs, _commits(spark, d))
 
 
 def unconsumed_records(spark: SparkSession, d: str) -> DataFrame:
     """Per group, the records at or past its latest committed position."""
-    recs = _distinct(spark, d).select(*RECORD_ID, decode_utf8("value").alias("value"), "timestamp")
+    recs = _distinct(spark, d, "value", "timestamp").withColumn("value", decode_utf8("value"))
     u = C.unconsumed(recs, _commits(spark, d))
     return u.select("group_id", "topic", "partition", "offset", "value", "timestamp")
 
@@ -185,7 +188,7 @@ def commit_regressions(spark: SparkSession, d: str) -> DataFrame:
 
 def commit_time_lag(spark: SparkSession, d: str) -> DataFrame:
     """Per commit, commit time minus the newest record time it had passed."""
-    recs = _distinct(spark, d).select("topic", "partition", "offset", "timestamp")
+    recs = _distinct(spark, d, "timestamp")
     return C.commit_time_lag(recs, _commits(spark, d))
 
 
@@ -211,18 +214,18 @@ def consumer_progress_hourly(spark: SparkSession, d: str) -> DataFrame:
 
 def uncommitted_partitions(spark: SparkSession, d: str) -> DataFrame:
     """Subscribed partitions that a group never committed."""
-    recs = _distinct(spark, d).select(*RECORD_ID)
+    recs = _distinct(spark, d)
     return C.uncommitted_partitions(recs, _commits(spark, d), C.subscriptions_frame(spark))
 
 
 def replay_from_time(spark: SparkSession, d: str, start: str = "2026-03-05T00:00:00Z") -> DataFrame:
     """Records from the first offset of each partition stamped at or after ``start``."""
-    recs = _distinct(spark, d)
+    recs = _distinct(spark, d, "value", "timestamp")
     t = utc_timestamp(start)
     starts = recs.where(F.col("timestamp") >= t).groupBy("topic", "partition").agg(
         F.min("offset").alias("start_offset")
     )
-    j = recs.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
+    j = join_partitions(recs, starts, "inner").where(F.col("offset") >= F.col("start_offset"))
     return j.select(*RECORD_ID, decode_utf8("value").alias("value"), "timestamp")
 
 
@@ -262,23 +265,25 @@ def resume_list_sink(spark: SparkSession, d: str) -> DataFrame:
 
 def dedupe_records(spark: SparkSession, d: str) -> DataFrame:
     """One row per record identity, bytes unchanged."""
-    return _distinct(spark, d).select("topic", "partition", "offset", "key", "value", "timestamp")
+    return kept(_distinct(spark, d, "key", "value", "timestamp"), "records")
 
 
 def quarantine_bad_records(spark: SparkSession, d: str) -> DataFrame:
     """Distinct records unfit for counting, each with its first reason."""
-    q = quality.quarantine_reasons(_distinct(spark, d))
-    return q.where(F.col("reason").isNotNull()).select(*RECORD_ID, "reason")
+    judged = quality.quarantine_reasons(_distinct(spark, d, "key", "value", "timestamp"))
+    bad = kept(judged.where(F.col("reason").isNotNull()), "quarantined-records")
+    kept(judged.where(F.col("reason").isNull()).drop("reason"), "clean-records")
+    return bad.select(*RECORD_ID, "reason")
 
 
 def producer_retries(spark: SparkSession, d: str) -> DataFrame:
     """Records a producer retry wrote again, with the original offset."""
-    return quality.producer_retries(_distinct(spark, d))
+    return quality.producer_retries(_distinct(spark, d, "key", "value", "timestamp"))
 
 
 def late_records(spark: SparkSession, d: str) -> DataFrame:
     """Records stamped earlier than an earlier-offset record of their partition."""
-    return quality.late_records(_distinct(spark, d))
+    return quality.late_records(_distinct(spark, d, "timestamp"))
 
 
 def offset_gaps(spark: SparkSession, d: str) -> DataFrame:
@@ -288,7 +293,7 @@ def offset_gaps(spark: SparkSession, d: str) -> DataFrame:
 
 def partition_skew(spark: SparkSession, d: str) -> DataFrame:
     """Distinct records per partition, its share of the topic and its size against the topic's mean."""
-    return quality.partition_skew(_distinct(spark, d).select(*RECORD_ID))
+    return quality.partition_skew(_distinct(spark, d))
 
 
 def partition_stats(spark: SparkSession, d: str) -> DataFrame:
@@ -298,7 +303,7 @@ def partition_stats(spark: SparkSession, d: str) -> DataFrame:
 
 def key_reuse(spark: SparkSession, d: str) -> DataFrame:
     """Producer keys carried by more than one record."""
-    return quality.key_reuse(_distinct(spark, d))
+    return quality.key_reuse(_distinct(spark, d, "key", "value", "timestamp"))
 
 
 def _words_totals(spark: SparkSession, d: str) -> DataFrame:
@@ -326,7 +331,7 @@ def approx_distinct_messages_per_hour(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_distinct_keys_per_partition(spark: SparkSession, d: str) -> DataFrame:
     """Exact keyed records and estimated distinct keys per topic partition."""
-    k = _distinct(spark, d).where(F.col("key").isNotNull())
+    k = _distinct(spark, d, "key").where(F.col("key").isNotNull())
     return k.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("key", sketches.DISTINCT_RSD).alias("approx_keys"),
@@ -335,7 +340,7 @@ def approx_distinct_keys_per_partition(spark: SparkSession, d: str) -> DataFrame
 
 def approx_message_length_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Approximate p50, p90 and p99 of message bytes per topic."""
-    m = _distinct(spark, d).where(F.col("value").isNotNull()).select("topic", F.octet_length("value").alias("b"))
+    m = _distinct(spark, d, F.octet_length("value").alias("b")).where(F.col("b").isNotNull())
     return sketches.approx_quantiles(m, ["topic"], "b", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
 
 
@@ -366,4 +371,6 @@ def word_producer(spark: SparkSession, d: str, seed: int = 42) -> DataFrame:
 
     n = read_records(spark, d).count()
     out = produce_words(spark, n, vocabulary_words(read_table(spark, d, "vocabulary")), seed)
-    return out.select("topic", "partition", "offset", "key", "value", "timestamp", "receipt")
+    return kept_lines(out, "produced-words", line="receipt").select(
+        "topic", "partition", "offset", "key", "value", "timestamp", "receipt"
+    )

@@ -10,17 +10,20 @@ end.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictally.functions.time import utc_timestamp
 from topictally.operators.generate import vocabulary_words
+from topictally.operators.partitions import join_partitions
 from topictally.operators.tokens import normalized_tokens
 from topictally.sources.records import WIRE_SCHEMA, decode, distinct_records, read_records, read_table, table_path
 from topictally.streaming import consumers as K
 from topictally.streaming import folders, jobs
-from topictally.streaming.sources import paced_word_stream as _paced, topic_stream
+from topictally.streaming.sources import emitted_records, topic_stream
+from topictally.streaming.sources import paced_word_stream as _paced
 
 WORDS = "words"
 
@@ -138,7 +141,7 @@ def topic_roundtrip(spark: SparkSession, d: str, target: str = "roundtrip") -> D
     jobs.await_done(q)
     back = spark.read.parquet(f"{run}/out")
     return back.select(
-        F.substring_index("topic", ".", -1).alias("topic"), "partition", "offset", "key", "value", "ts_ms"
+        F.expr(f"substring(topic, {len(target) + 2})").alias("topic"), "partition", "offset", "key", "value", "ts_ms"
     )
 
 
@@ -178,11 +181,12 @@ def daily_incremental_message_counts(spark: SparkSession, d: str, first_day: str
     words = read_records(spark, d).where(F.col("topic") == WORDS)
     start = dt.date.fromisoformat(first_day)
     midnights = [start + dt.timedelta(days=k) for k in range(1, runs)]
-    cuts = _day_cuts(words, midnights)
+    # Written once: every run uses them, and finding them reads all records.
+    cuts = folders.kept(_day_cuts(words.select("topic", "partition", "offset", "timestamp"), midnights), "day-cuts")
     c = K.Consumer(K.message_count_step, f"{run_dir}/state", f"{run_dir}/out")
     for k in range(1, runs + 1):
         bounds = cuts.where(F.col("run") == k).select("topic", "partition", "lo", "hi")
-        j = words.join(bounds, ["topic", "partition"])
+        j = join_partitions(words, bounds, "inner")
         keep = (F.col("lo").isNull() | (F.col("offset") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("offset") < F.col("hi")))
         c.run(j.where(keep).select(*WIRE_SCHEMA.fieldNames()), k)
     out = c.output(spark)
@@ -227,8 +231,6 @@ def paced_word_stream(spark: SparkSession, d: str, n: int = 1000, seed: int = 42
 
     The stream runs until the topic table holds ``n`` records, then stops.
     """
-    import time
-
     run = folders.new_run_folder(spark, "paced_word_stream")
     words = vocabulary_words(read_table(spark, d, "vocabulary"))
     s = _paced(spark, words, seed, interval_ms)
@@ -236,10 +238,11 @@ def paced_word_stream(spark: SparkSession, d: str, n: int = 1000, seed: int = 42
         processingTime="0 seconds"
     ).start(f"{run}/topic")
     try:
-        done = 0
-        while done < n and q.isActive:
+        # The source's end offset is in seconds of its rate; the sink has all records before it.
+        while q.isActive and emitted_records(q.lastProgress, interval_ms) < n:
             time.sleep(0.5)
-            done = sum(p["numInputRows"] for p in q.recentProgress)
+        if q.exception() is not None:
+            raise q.exception()
     finally:
         q.stop()
     out = spark.read.schema("topic string, partition int, offset bigint, key string, value string, timestamp timestamp").parquet(f"{run}/topic")

@@ -3,7 +3,8 @@
 A consumer handles each micro-batch of delivered records in three steps:
 
 1. drop records it has already consumed: repeats within the batch, and records
-   below its committed position (next offset to read) of their partition;
+   below its committed position (next offset to read) of their partition; a record
+   below the position that it never consumed is an error;
 2. compute its output for the new records, continuing its saved state
    (a running count per key, or the length of each keyed list);
 3. write the output, then the new state and the new positions, as version
@@ -16,7 +17,9 @@ lineage of each batch. The same processor runs a batch DataFrame as one "run"
 (see :meth:`Consumer.run`), so incremental batch jobs and streams share code.
 
 Within a partition records must arrive in offset order across batches, as a
-broker delivers them; within a batch any order is fine.
+broker delivers them; within a batch any order is fine. The identities of consumed
+records are saved beside the positions, so a redelivery, which counts once, can be
+told from a record that comes too late, which stops the consumer.
 """
 
 from __future__ import annotations
@@ -29,13 +32,12 @@ from pyspark.sql import functions as F
 from topictally.functions.text import count_line, decode_utf8
 from topictally.operators import counts
 from topictally.operators.lists import list_order_bucket
+from topictally.operators.partitions import PARTITION_KEY, join_partitions
 from topictally.operators.running import offset_bucket, running_count
 from topictally.operators.tokens import normalized_tokens, split_words
-from topictally.sources.records import distinct_records
+from topictally.sources.records import RECORD_ID, distinct_records
 from topictally.streaming import folders
 
-PARTITION_KEY = ["topic", "partition"]
-
 # step(new_records, previous_state or None) -> (output, next_state), where
 # next_state(output as written) gives the new state, or is None for no state.
 # Deriving the state from the written output (read back from its files) means
@@ -49,11 +51,32 @@ def unseen_records(batch: DataFrame, positions: DataFrame | None) -> DataFrame:
     d = distinct_records(batch)
     if positions is None:
         return d
-    j = d.join(positions, PARTITION_KEY, "left")
+    j = join_partitions(d, positions)
     keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     return j.where(keep).drop("next_offset")
 
 
+def refuse_skipped(batch: DataFrame, positions: DataFrame, consumed: DataFrame, start: DataFrame | None) -> None:
+    """Raise ValueError if the batch has a record below its position that was never consumed.
+
+    ``start`` holds the positions that the consumer began with; records below those are
+    not its own. Usually no record is below its position, and the identities in
+    ``consumed`` aren't read.
+    """
+    late = join_partitions(batch.select(*RECORD_ID), positions, "inner").where("offset < next_offset").drop("next_offset")
+    if start is not None:
+        late = unseen_records(late, start)
+    late = late.distinct()
+    if late.isEmpty():
+        return
+    lost = late.join(consumed, RECORD_ID, "left_anti").first()
+    if lost is not None:
+        raise ValueError(
+            f"record {lost['offset']} of {lost['topic']}/{lost['partition']} arrived after later ones were consumed;"
+            " read the files of a partition in offset order, or more of them per batch"
+        )
+
+
 def advance_positions(positions: DataFrame | None, records: DataFrame) -> DataFrame:
     """Committed positions after consuming ``records``: next offset to read per partition."""
     cur = records.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("next_offset"))
@@ -186,6 +209,10 @@ class Consumer:
         state, positions = self._previous(spark, batch_id)
         batch = batch.persist()
         try:
+            if before := folders.completed_versions(spark, f"{self.state_dir}/consumed"):
+                paths = [folders.version_path(f"{self.state_dir}/consumed", v) for v in before if v < batch_id]
+                if paths and positions is not None:
+                    refuse_skipped(batch, positions, spark.read.parquet(*paths), self.initial_positions)
             fresh = unseen_records(batch, positions)
             out, next_state = self.step(fresh, state)
             out_path = f"{self.output_dir}/batch_id={batch_id}"
@@ -199,6 +226,7 @@ class Consumer:
                 )
             if next_state is not None:
                 folders.write_version(next_state(written), f"{self.state_dir}/state", batch_id)
+            folders.write_version(fresh.select(*RECORD_ID), f"{self.state_dir}/consumed", batch_id)
             # Records below the position never raise it, so the raw batch gives the same positions.
             folders.write_version(advance_positions(positions, batch), f"{self.state_dir}/positions", batch_id)
         finally:

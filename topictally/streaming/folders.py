@@ -81,3 +81,19 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(version_path(root, version))
+
+
+def kept(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as a table in a new run folder and read them back."""
+    path = f"{new_run_folder(rows.sparkSession, name)}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def kept_lines(rows: DataFrame, name: str, line: str = "line") -> DataFrame:
+    """Write rows as a table, and their ``line`` column as text in record order, in a new run folder; read the table back."""
+    spark, run = rows.sparkSession, new_run_folder(rows.sparkSession, name)
+    rows.write.parquet(f"{run}/table")
+    table = spark.read.schema(rows.schema).parquet(f"{run}/table")
+    table.orderBy("topic", "partition", "offset").select(line).write.text(f"{run}/lines")
+    return table

@@ -8,12 +8,10 @@ columns through Spark's Kafka source.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topictally.operators.generate import draw_words
+from topictally.operators.generate import Vocabulary, draw_words
 from topictally.sources.records import WIRE_SCHEMA
 
 
@@ -63,41 +61,41 @@ def broker_stream(spark: SparkSession, servers: str, topics: list[str], starting
     return raw.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
+def _per_second(interval_ms: int) -> int:
+    if interval_ms < 1 or 1000 % interval_ms:
+        raise ValueError(f"the interval must divide a second, found {interval_ms} ms")
+    return 1000 // interval_ms
+
+
+def emitted_records(progress: dict | None, interval_ms: int) -> int:
+    """Records that a query over :func:`paced_word_stream` has written, by its last progress."""
+    end = progress["sources"][0]["endOffset"] if progress else None
+    return int(end or 0) * _per_second(interval_ms)
+
+
 def paced_word_stream(
-    spark: SparkSession,
-    words: list[str],
-    seed: int = 42,
-    interval_ms: int = 100,
-    topic: str = "words_out",
-    start: dt.datetime | None = None,
-    rows_per_batch: int = 50,
+    spark: SparkSession, vocabulary: Vocabulary, seed: int = 42, interval_ms: int = 100, topic: str = "words_out"
 ) -> DataFrame:
     """An endless stream of keyed word records, one per ``interval_ms``.
 
-    Uses the ``rate-micro-batch`` source, whose row numbers continue across
-    restarts from the checkpoint, so offsets are never reused. Record ``o`` is
-    stamped ``start + o × interval_ms``, its emission slot; key and value depend
-    only on (seed, offset), so a fresh start with the same seed repeats them.
-    Columns: topic, partition, offset, key, value, timestamp.
+    Record numbers come from the ``rate`` source. They follow the clock from the first
+    start, which the checkpoint keeps: after a stop the stream goes on at the present time,
+    having made up for the pause, and never reuses an offset. Key and value depend only on
+    (seed, offset), so a fresh start with the same seed repeats them. Columns: topic,
+    partition, offset, key, value, timestamp.
     """
-    start = start or dt.datetime.now(dt.timezone.utc)
-    start_ms = int(start.timestamp() * 1000)
     rate = (
-        spark.readStream.format("rate-micro-batch")
-        .option("rowsPerBatch", str(rows_per_batch))
+        spark.readStream.format("rate")
+        .option("rowsPerSecond", str(_per_second(interval_ms)))
         .option("numPartitions", "1")
-        .option("startTimestamp", str(start_ms))
-        .option("advanceMillisPerBatch", str(rows_per_batch * interval_ms))
         .load()
     )
-    seq = rate.select(F.col("value").alias("seq"))
-    drawn = draw_words(seq, words, seed)
-    ts = F.timestamp_millis(F.lit(start_ms) + F.col("seq") * F.lit(interval_ms))
+    drawn = draw_words(rate.select(F.col("value").alias("seq"), "timestamp"), vocabulary, seed)
     return drawn.select(
         F.lit(topic).alias("topic"),
         F.lit(0).alias("partition"),
         F.col("seq").alias("offset"),
         "key",
         "value",
-        ts.alias("timestamp"),
+        "timestamp",
     )
