@@ -144,6 +144,6 @@ class Remembered:
         """A mapping that holds the result of each of ``words``."""
         if len(self.held) > self.most:
             self.held = {}
-        new = list(words - self.held.keys())
+        new = [w for w in words if w not in self.held]
         self.held.update(zip(new, self.work(new)))
         return self.held

@@ -115,8 +115,9 @@ class _Reader:
         known = self.known
         if len(known) > self.first + 500_000:
             self.known = known = dict(self.own)
-        for w in set(tokens) - known.keys():
-            known[w] = self.first + self.ending(w)
+        for w in set(tokens):
+            if w not in known:
+                known[w] = self.first + self.ending(w)
         return np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
 
 
