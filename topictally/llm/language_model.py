@@ -98,27 +98,37 @@ class Lexicon:
     def ending(self, word: bytes) -> int:
         return zlib.crc32(word[-3:]) % self.size.shared
 
-    def symbols(self) -> dict[bytes, int]:
-        """Symbol numbers of the words that have their own."""
-        return {w: i for i, w in enumerate(self.words[: self.size.own])}
+
+class _Places(dict):
+    """Places of words in the lexicon; a word not held gets one after them all, by its ending, and keeps it."""
+
+    def __init__(self, lexicon: Lexicon):
+        super().__init__((w, i) for i, w in enumerate(lexicon.words))
+        self.held, self.ending = len(self), lexicon.ending
+
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = self.held + self.ending(word)
+        return place
 
 
 class _Reader:
-    """Turns texts into symbols; keeps the shared symbols of words it has seen."""
+    """Turns tokens into places in the lexicon, and places into symbols."""
 
     def __init__(self, lexicon: Lexicon):
-        self.own, self.ending = lexicon.symbols(), lexicon.ending
-        self.first = len(self.own)
-        self.known = dict(self.own)
+        self.lexicon, self.held, own = lexicon, len(lexicon.words), lexicon.size.own
+        self.places = _Places(lexicon)
+        shared = np.arange(lexicon.size.shared)
+        self.endings = np.array([lexicon.ending(w) for w in lexicon.words[own:]], np.int64)
+        first = min(own, self.held)
+        self.symbols = np.concatenate([np.arange(first), first + self.endings, first + shared])
+
+    def find(self, tokens: list[bytes]) -> np.ndarray:
+        if len(self.places) > self.held + 500_000:
+            self.places = _Places(self.lexicon)
+        return np.fromiter(map(self.places.__getitem__, tokens), np.int64, len(tokens))
 
     def read(self, tokens: list[bytes]) -> np.ndarray:
-        known = self.known
-        if len(known) > self.first + 500_000:
-            self.known = known = dict(self.own)
-        for w in set(tokens):
-            if w not in known:
-                known[w] = self.first + self.ending(w)
-        return np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
+        return self.symbols[self.find(tokens)]
 
 
 def train(documents: DataFrame, lexicon: Lexicon) -> Markov:
@@ -181,20 +191,20 @@ def score_texts(documents: DataFrame, learn: Column, size: Size = Size()) -> Dat
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, reader = shared.value, _Reader(shared.value)
-        place = {w: i for i, w in enumerate(lexicon.words)}
         base = np.log10((lexicon.counts + ADDED) / everything)
         within = np.zeros(len(base))
-        own = len(reader.own)
-        endings = np.array([lexicon.ending(w) for w in lexicon.words[own:]], np.int64)
-        within[own:] = np.log10((lexicon.counts[own:] + ADDED) / lexicon.shared[endings])
+        own = lexicon.size.own
+        within[own:] = np.log10((lexicon.counts[own:] + ADDED) / lexicon.shared[reader.endings])
         for batch in (part for b in batches for part in slices(b)):
             texts = [_tokens(t) for t in batch.column("text").to_pylist()]
-            likelihoods = log_likelihoods(trained.value, [reader.read(t) for t in texts])
+            places = [reader.find(t) for t in texts]
+            likelihoods = log_likelihoods(trained.value, [reader.symbols[p] for p in places])
             out = {n: [] for n in ("row", "doc_id", "word", "times", "scale", "n_tokens", "known", "base", "score")}
-            for row, doc, tokens, score in zip(batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), texts, likelihoods):
-                at = np.fromiter((place.get(w, -1) for w in tokens), np.int64, len(tokens))
-                common = at[at >= 0]
-                rare = Counter(tokens[i] for i in np.flatnonzero(at < 0).tolist())
+            for row, doc, tokens, at, score in zip(
+                batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), texts, places, likelihoods
+            ):
+                common = at[at < reader.held]
+                rare = Counter([tokens[i] for i in np.flatnonzero(at >= reader.held).tolist()])
                 # Rare words are looked up by a join. The text's own figures ride on the first
                 # of them, or on a key that no word equals.
                 words = list(rare) or [b" %d" % row]
