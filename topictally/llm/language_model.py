@@ -20,11 +20,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictally.llm.markov import Markov, expected_counts, log_likelihoods, maximize, random_start
-from topictally.llm.tables import keep, map_slices, slices
+from topictally.llm.tables import keep, slices
 
 #: The end of a text, as a token that no word equals.
 END = b""
@@ -32,6 +33,9 @@ END = b""
 #: What one unseen word counts for.
 ADDED = 0.1
 
+#: Bytes of symbols that are worked on at a time; the states' chances take some forty times as much.
+SYMBOL_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Size:
@@ -88,6 +92,7 @@ class Lexicon:
         for r in counts.groupBy(ending).agg(F.sum("count").alias("n"), F.count("*").alias("words")).collect():
             totals[r["ending"]] = r["n"], r["words"]
         self.tokens, self.distinct = int(totals[:, 0].sum()), int(totals[:, 1].sum())
+        self.everything = self.tokens + ADDED * (self.distinct + 1)
         own = self.words[: size.own]
         endings = np.array([self.ending(w) for w in own], np.int64)
         np.subtract.at(totals, endings, np.stack([self.counts[: len(own)], np.ones(len(own))], 1))
@@ -127,41 +132,80 @@ class _Reader:
             self.places = _Places(self.lexicon)
         return np.fromiter(map(self.places.__getitem__, tokens), np.int64, len(tokens))
 
-    def read(self, tokens: list[bytes]) -> np.ndarray:
-        return self.symbols[self.find(tokens)]
+
+def read_texts(documents: DataFrame, learn: Column, lexicon: Broadcast) -> DataFrame:
+    """Each text once, as the model sees it, with what its words add to the scores.
+
+    ``symbols`` holds 32-bit numbers, ``digest`` a hash of the text. ``known``, ``base`` and
+    ``score`` cover the words of the lexicon; ``rare`` lists the others with their times and
+    the size of their shared symbol.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, reader = lexicon.value, _Reader(lexicon.value)
+        base = np.log10((words.counts + ADDED) / words.everything)
+        within, own = np.zeros(len(base)), words.size.own
+        within[own:] = np.log10((words.counts[own:] + ADDED) / words.shared[reader.endings])
+        for batch in (part for b in batches for part in slices(b)):
+            texts = [_tokens(t) for t in batch.column("text").to_pylist()]
+            places = [reader.find(t) for t in texts]
+            common = [at[at < reader.held] for at in places]
+            rare = [Counter([t[i] for i in np.flatnonzero(at >= reader.held).tolist()]) for t, at in zip(texts, places)]
+            scales = [float(words.shared[words.ending(w)]) for r in rare for w in r]
+            listed = pa.StructArray.from_arrays(
+                [
+                    pa.array([w for r in rare for w in r], pa.binary()),
+                    pa.array([n for r in rare for n in r.values()], pa.int64()),
+                    pa.array(scales, pa.float64()),
+                ],
+                ["word", "times", "scale"],
+            )
+            yield pa.record_batch(
+                {n: batch.column(n) for n in ("row", "doc_id", "learned", "digest")}
+                | {
+                    "symbols": pa.array([reader.symbols[at].astype(np.int32).tobytes() for at in places], pa.binary()),
+                    "n_tokens": pa.array(map(len, texts), pa.int64()),
+                    "known": pa.array(map(len, common), pa.int64()),
+                    "base": pa.array([float(base[at].sum()) for at in common], pa.float64()),
+                    "score": pa.array([float(within[at].sum()) for at in common], pa.float64()),
+                    "rare": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rare)]), pa.int32()), listed),
+                }
+            )
+
+    schema = """row bigint, doc_id bigint, learned boolean, digest bigint, symbols binary, n_tokens bigint, known bigint,
+        base double, score double, rare array<struct<word: binary, times: bigint, scale: double>>"""
+    numbered = documents.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", learn.alias("learned"), F.xxhash64("text").alias("digest"), "text"
+    )
+    return numbered.mapInArrow(work, schema)
 
 
-def train(documents: DataFrame, lexicon: Lexicon) -> Markov:
-    """Baum-Welch over all texts, after a start on the sample of texts with the smallest hashes."""
-    context, size = documents.sparkSession.sparkContext, lexicon.size
-    shared = context.broadcast(lexicon)
+def _sequences(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(s, np.int32) for s in column.to_pylist()]
 
-    def symbols(batch: pa.RecordBatch) -> pa.RecordBatch:
-        reader = _Reader(shared.value)
-        read = [reader.read(_tokens(t)).tobytes() for t in batch.column("text").to_pylist()]
-        return pa.record_batch([pa.array(read, pa.binary())], ["symbols"])
 
-    first = documents.select("text").orderBy(F.xxhash64("text"), "text").limit(size.sample)
-    texts = [np.frombuffer(r["symbols"], np.int64) for r in map_slices(first, symbols, "symbols binary").collect()]
-    texts = _stretches(texts, size.stretch)
+def train(texts: DataFrame, lexicon: Lexicon) -> Markov:
+    """Baum-Welch over the symbols of all texts, after a start on the sample of texts with the smallest hashes."""
+    context, size = texts.sparkSession.sparkContext, lexicon.size
+    first = texts.select("digest", "symbols").orderBy("digest", "symbols").limit(size.sample).collect()
+    sample = _stretches([np.frombuffer(r["symbols"], np.int32) for r in first], size.stretch)
     model = random_start(lexicon.shares, size.states)
     for _ in range(size.first_steps):
-        model = maximize(expected_counts(model, texts), lexicon.shares)
+        model = maximize(expected_counts(model, sample), lexicon.shares)
 
+    names = [f"s{k}" for k in range(size.states)]
     for _ in range(size.steps):
         current = context.broadcast(model)
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            reader, total = _Reader(shared.value), 0.0
-            for batch in (part for b in batches for part in slices(b)):
-                read = [reader.read(_tokens(t)) for t in batch.column("text").to_pylist()]
-                total = total + expected_counts(current.value, _stretches(read, size.stretch))
+            total = 0.0
+            for batch in (part for b in batches for part in slices(b, "symbols", SYMBOL_BYTES)):
+                total = total + expected_counts(current.value, _stretches(_sequences(batch.column("symbols")), size.stretch))
             if isinstance(total, np.ndarray):
                 some = np.flatnonzero(total.any(1))
                 yield pa.record_batch([pa.array(some), *map(pa.array, total[some].T)], ["row", *names])
 
-        names = [f"s{k}" for k in range(size.states)]
-        counted = documents.select("text").mapInArrow(work, "row bigint, " + ", ".join(f"{n} double" for n in names))
+        counted = texts.select("symbols").mapInArrow(work, "row bigint, " + ", ".join(f"{n} double" for n in names))
         sums = np.zeros((len(lexicon.shares) + size.states + 1, size.states))
         # One row per symbol and state: bounded by the model's own size.
         for r in counted.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).collect():
@@ -182,62 +226,42 @@ def score_texts(documents: DataFrame, learn: Column, size: Size = Size()) -> Dat
     ``base_score`` takes each token by itself, by its count plus 0.1. A null or empty text
     is its end alone. Repeated rows are scored one by one and count as often as they occur.
     """
-    training = documents.where(learn)
-    counts = keep(count_words(training), "word-counts")
+    context = documents.sparkSession.sparkContext
+    counts = keep(count_words(documents.where(learn)), "word-counts")
     lexicon = Lexicon(counts, size)
-    model = train(training, lexicon)
-    shared, trained = (documents.sparkSession.sparkContext.broadcast(x) for x in (lexicon, model))
-    everything = lexicon.tokens + ADDED * (lexicon.distinct + 1)
+    texts = keep(read_texts(documents, learn, context.broadcast(lexicon)), "symbols")
+    trained = context.broadcast(train(texts.where("learned"), lexicon))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, reader = shared.value, _Reader(shared.value)
-        base = np.log10((lexicon.counts + ADDED) / everything)
-        within = np.zeros(len(base))
-        own = lexicon.size.own
-        within[own:] = np.log10((lexicon.counts[own:] + ADDED) / lexicon.shared[reader.endings])
-        for batch in (part for b in batches for part in slices(b)):
-            texts = [_tokens(t) for t in batch.column("text").to_pylist()]
-            places = [reader.find(t) for t in texts]
-            likelihoods = log_likelihoods(trained.value, [reader.symbols[p] for p in places])
-            out = {n: [] for n in ("row", "doc_id", "word", "times", "scale", "n_tokens", "known", "base", "score")}
-            for row, doc, tokens, at, score in zip(
-                batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), texts, places, likelihoods
-            ):
-                common = at[at < reader.held]
-                rare = Counter([tokens[i] for i in np.flatnonzero(at >= reader.held).tolist()])
-                # Rare words are looked up by a join. The text's own figures ride on the first
-                # of them, or on a key that no word equals.
-                words = list(rare) or [b" %d" % row]
-                rest = [0] * (len(words) - 1)
-                out["row"] += [row] * len(words)
-                out["doc_id"] += [doc] * len(words)
-                out["word"] += words
-                out["times"] += [rare[w] for w in words]
-                out["scale"] += [float(lexicon.shared[lexicon.ending(w)]) for w in words]
-                out["n_tokens"] += [len(tokens), *rest]
-                out["known"] += [len(common), *rest]
-                out["base"] += [float(base[common].sum()), *rest]
-                out["score"] += [float(score + within[common].sum()), *rest]
-            yield pa.RecordBatch.from_pydict(out, schema=kinds)
-
-    schema = """row bigint, doc_id bigint, word binary, times bigint, scale double, n_tokens bigint, known bigint,
-        base double, score double"""
-    kinds = pa.schema(
-        [(n, pa.binary() if n == "word" else pa.float64() if n in ("scale", "base", "score") else pa.int64())
-         for n in ("row", "doc_id", "word", "times", "scale", "n_tokens", "known", "base", "score")]
+        for batch in (part for b in batches for part in slices(b, "symbols", SYMBOL_BYTES)):
+            found = log_likelihoods(trained.value, _sequences(batch.column("symbols")))
+            yield pa.record_batch([batch.column("row"), pa.array(found, pa.float64())], ["row", "likelihood"])
+
+    likelihoods = texts.select("row", "symbols").mapInArrow(work, "row bigint, likelihood double")
+    # Words that tasks don't hold are looked up by a join. None is more frequent than the
+    # least common word that they hold, so no key is hot.
+    seen = F.coalesce("count", F.lit(0)) + ADDED
+    rare = (
+        texts.select("row", F.inline("rare"))
+        .join(counts, "word", "left")
+        .groupBy("row")
+        .agg(
+            F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+            F.sum(F.col("times") * F.log10(seen / lexicon.everything)).alias("rare_base"),
+            F.sum(F.col("times") * F.log10(seen / F.col("scale"))).alias("rare_score"),
+        )
     )
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(work, schema)
-    # No word left for the join is more frequent than the least common word that tasks hold, so no key is hot.
-    looked_up = rows.join(counts, "word", "left").withColumn("count", F.coalesce("count", F.lit(0)))
-    seen = F.col("count") + ADDED
     return (
-        looked_up.groupBy("row")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("known") + F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base") + F.col("times") * F.log10(seen / everything)).alias("base_score"),
-            F.sum(F.col("score") + F.col("times") * F.log10(seen / F.col("scale"))).alias("score"),
+        texts.select("row", "doc_id", "n_tokens", "known", "base", "score")
+        .join(likelihoods, "row")
+        .join(rare, "row", "left")
+        .na.fill(0, ["rare_known", "rare_base", "rare_score"])
+        .select(
+            "doc_id",
+            "n_tokens",
+            (F.col("known") + F.col("rare_known")).alias("n_known"),
+            F.lit(lexicon.tokens).cast("bigint").alias("train_tokens"),
+            (F.col("base") + F.col("rare_base")).alias("base_score"),
+            (F.col("likelihood") + F.col("score") + F.col("rare_score")).alias("score"),
         )
-        .select("doc_id", "n_tokens", "n_known", F.lit(lexicon.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
     )
