@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictally.llm.markov import Markov, expected_counts, log_likelihoods, maximize, random_start
-from topictally.llm.tables import keep, slices
+from topictally.llm.tables import keep, slices, smallest_digests
 
 #: The end of a text, as a token that no word equals.
 END = b""
@@ -39,13 +39,13 @@ SYMBOL_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Size:
-    """States; words with a symbol of their own; symbols that other words share; words whose counts every task holds;
+    """States; words with a symbol of their own; symbols that other words share; most words whose counts every task holds;
     documents of the first sample; steps over it; steps over all texts; longest stretch that training looks at as a whole."""
 
     states: int = 8
     own: int = 30_000
     shared: int = 1024
-    common: int = 300_000
+    common: int = 150_000
     sample: int = 600
     first_steps: int = 25
     steps: int = 2
@@ -83,10 +83,14 @@ class Lexicon:
     """Counts and symbols of the common words, and the sizes of the shared symbols."""
 
     def __init__(self, counts: DataFrame, size: Size):
-        # Both results are bounded: by `common` words, and by the number of shared symbols.
-        common = counts.orderBy(F.desc("count"), "word").limit(size.common).collect()
-        self.size, self.words = size, [bytes(r["word"]) for r in common]
-        self.counts = np.array([r["count"] for r in common], np.int64)
+        # All results are bounded: by the eighths of powers of two, by `common` words, and by the number of shared symbols.
+        frequency = F.floor(F.log2("count") * 8).alias("frequency")
+        sizes = sorted(counts.groupBy(frequency).count().collect(), reverse=True)
+        fitting = [r["frequency"] for r, held in zip(sizes, np.cumsum([r["count"] for r in sizes])) if held <= size.common]
+        common = counts.where(frequency >= F.lit(min(fitting, default=1000))).toArrow()
+        common = common.sort_by([("count", "descending"), ("word", "ascending")])
+        self.size, self.words = size, common["word"].to_pylist()
+        self.counts = common["count"].to_numpy().astype(np.int64)
         ending = F.pmod(F.crc32(F.expr("substring(word, -3, 3)")), F.lit(size.shared)).alias("ending")
         totals = np.zeros((size.shared, 2))
         for r in counts.groupBy(ending).agg(F.sum("count").alias("n"), F.count("*").alias("words")).collect():
@@ -187,7 +191,7 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
 def train(texts: DataFrame, lexicon: Lexicon) -> Markov:
     """Baum-Welch over the symbols of all texts, after a start on the sample of texts with the smallest hashes."""
     context, size = texts.sparkSession.sparkContext, lexicon.size
-    first = texts.select("digest", "symbols").orderBy("digest", "symbols").limit(size.sample).collect()
+    first = smallest_digests(texts, size.sample).select("symbols").collect()
     sample = _stretches([np.frombuffer(r["symbols"], np.int32) for r in first], size.stretch)
     model = random_start(lexicon.shares, size.states)
     for _ in range(size.first_steps):
@@ -238,8 +242,8 @@ def score_texts(documents: DataFrame, learn: Column, size: Size = Size()) -> Dat
             yield pa.record_batch([batch.column("row"), pa.array(found, pa.float64())], ["row", "likelihood"])
 
     likelihoods = texts.select("row", "symbols").mapInArrow(work, "row bigint, likelihood double")
-    # Words that tasks don't hold are looked up by a join. None is more frequent than the
-    # least common word that they hold, so no key is hot.
+    # Words that tasks don't hold are looked up by a join. More than `common` words are about
+    # as frequent as the first of them, so no key is hot.
     seen = F.coalesce("count", F.lit(0)) + ADDED
     rare = (
         texts.select("row", F.inline("rare"))

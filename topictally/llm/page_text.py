@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topictally.llm.page_tree import Forest, TreeField, fit_tree_field, parse
-from topictally.llm.tables import map_slices
+from topictally.llm.tables import map_slices, smallest_digests
 
 
 def learn_pages(pages: DataFrame, sample: int = 400, most_chars: int = 200_000) -> TreeField:
     """Fit the model on at most ``sample`` pages that mark their article and have up to ``most_chars`` characters."""
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") <= most_chars))
-    rows = marked.select("html").orderBy(F.xxhash64("html"), "html").limit(sample).collect()
+    rows = smallest_digests(marked.select("html", F.xxhash64("html").alias("digest")), sample).collect()
     return fit_tree_field([parse(r["html"]) for r in rows])
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topictally.streaming.folders import new_run_folder
 
@@ -40,6 +41,15 @@ def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch
     return rows.mapInArrow(run, schema)
 
 
+def smallest_digests(rows: DataFrame, most: int) -> DataFrame:
+    """One row for each of the ``most`` smallest values of the column ``digest``, in their order.
+
+    The bound is found on the digests alone, so tasks don't send whole rows that lose.
+    """
+    last = rows.select("digest").distinct().orderBy("digest").limit(most).agg(F.max("digest")).first()[0]
+    return rows.where(F.col("digest") <= F.lit(last)).dropDuplicates(["digest"]).orderBy("digest")
+
+
 def keep(rows: DataFrame, name: str) -> DataFrame:
     """Write rows below the session's shared checkpoint folder and read them back.
 
