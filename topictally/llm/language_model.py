@@ -34,7 +34,7 @@ END = b""
 ADDED = 0.1
 
 #: Bytes of symbols that are worked on at a time; the states' chances take some forty times as much.
-SYMBOL_BYTES = 4 << 20
+SYMBOL_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,7 @@ class _Reader:
         self.symbols = np.concatenate([np.arange(first), first + self.endings, first + shared])
 
     def find(self, tokens: list[bytes]) -> np.ndarray:
-        if len(self.places) > self.held + 500_000:
+        if len(self.places) > self.held + 250_000:
             self.places = _Places(self.lexicon)
         return np.fromiter(map(self.places.__getitem__, tokens), np.int64, len(tokens))
 
