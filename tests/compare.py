@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["topic_records", "consumer_commits", "count_snapshot", "list_snapshot", "vocabulary"]
+TABLES = ["topic_records", "consumer_commits", "count_snapshot", "list_snapshot", "vocabulary", "trigger_offsets"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -53,6 +53,10 @@ BATCH_CASES = {
     "partition_stats": (batch.partition_stats, S.PARTITION_STATS_SQL),
     "partition_skew": (batch.partition_skew, S.PARTITION_SKEW_SQL),
     "commit_intervals": (batch.commit_intervals, S.COMMIT_INTERVALS_SQL),
+    "trending_tokens": (batch.trending_tokens, S.DAILY_RISERS_SQL),
+    "processing_delay_hourly": (batch.processing_delay_hourly, S.HOURLY_DELAYS_SQL),
+    "rebuild_counter_state": (batch.rebuild_counter_state, S.REBUILT_COUNTER_STATE_SQL),
+    "daily_word_report": (batch.daily_word_report, S.DAILY_WORD_REPORT_SQL),
     "key_reuse": (batch.key_reuse, S.KEY_REUSE_SQL),
     "vocabulary_coverage": (batch.vocabulary_coverage, S.VOCABULARY_COVERAGE_SQL),
     "out_of_vocabulary_messages": (batch.out_of_vocabulary_messages, S.OUT_OF_VOCABULARY_SQL),
@@ -62,6 +66,7 @@ STREAM_CASES = {
     "message_count_consumer": (streams.message_count_consumer, S.MESSAGE_COUNT_LINES_SQL),
     "token_count_consumer": (streams.token_count_consumer, S.TOKEN_COUNT_LINES_SQL),
     "batch_word_count_consumer": (streams.batch_word_count_consumer, S.WINDOW_WORD_COUNTS_SQL),
+    "broker_word_count_consumer": (streams.broker_word_count_consumer, S.RESUMED_WINDOW_COUNTS_SQL),
     "list_sink_consumer": (streams.list_sink_consumer, S.LIST_STORE_AFTER_APPEND_SQL),
     "consumer_fanout": (streams.consumer_fanout, S.FANOUT_COUNTS_SQL),
     "message_totals_stream": (streams.message_totals_stream, S.MESSAGE_TOTALS_SQL),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topictally.functions.text import count_line, pair_line
-from topictally.functions.time import window_start
+from topictally.functions.time import utc_date, window_start
 from topictally.operators.running import offset_bucket, running_count
 
 PARTITION_KEY = ["topic", "partition"]
@@ -66,6 +66,24 @@ def cumulative_window_counts(counts: DataFrame) -> DataFrame:
     return counts.withColumn("total", F.sum("cnt").over(w))
 
 
+def daily_risers(tokens: DataFrame, k: int) -> DataFrame:
+    """Per topic and UTC day, the ``k`` tokens whose use rose most since the day before.
+
+    Each day's count also stands as the next day's earlier count, so one aggregate brings
+    both together. Days without tokens on the day before are left out.
+    """
+    daily = tokens.groupBy("topic", utc_date("timestamp").alias("day"), "word").agg(F.count(F.lit(1)).alias("n"))
+    none, next_day = F.lit(0).cast("bigint"), F.date_add("day", 1).alias("day")
+    today = daily.select("topic", "day", "word", F.col("n").alias("cnt"), none.alias("previous"))
+    before = daily.select("topic", next_day, "word", none.alias("cnt"), F.col("n").alias("previous"))
+    both = today.unionByName(before).groupBy("topic", "day", "word").agg(
+        F.sum("cnt").alias("cnt"), F.sum("previous").alias("previous")
+    )
+    rising = both.withColumn("rise", F.col("cnt") - F.col("previous")).where("rise > 0")
+    rising = rising.join(daily.select("topic", next_day).distinct(), ["topic", "day"], "left_semi")
+    return top_k(rising, ["topic", "day"], k, cnt="rise").select("topic", "day", "rank", "word", "cnt", "previous", "rise")
+
+
 def top_k(
     counts: DataFrame, by: Sequence[str], k: int, cnt: str = "cnt", word: str = "word", rank: str = "rank"
 ) -> DataFrame:

@@ -49,6 +49,21 @@ def merge_totals(msgs: DataFrame, snapshot: DataFrame) -> DataFrame:
     return j.select("word", s.alias("saved"), a.alias("added"), (s + a).alias("cnt"))
 
 
+def rebuild_snapshot(msgs: DataFrame, positions: DataFrame) -> DataFrame:
+    """A counter snapshot recounted from the records below each committed position.
+
+    ``positions`` has group_id, topic, partition, committed_offset and commit_ts; partitions
+    without a position have no rows. The result has the columns of a saved snapshot.
+    """
+    facts = positions.select(
+        "group_id", *PARTITION_KEY, F.col("committed_offset").alias("through_offset"), F.col("commit_ts").alias("saved_at")
+    )
+    covered = join_partitions(msgs, facts, "inner").where("offset < through_offset")
+    keys = ["group_id", *PARTITION_KEY, F.col("value").alias("word")]
+    counted = covered.groupBy(*keys, "through_offset", "saved_at").agg(F.count(F.lit(1)).alias("cnt"))
+    return counted.select("group_id", *PARTITION_KEY, "word", "cnt", "through_offset", "saved_at")
+
+
 def check_snapshot(msgs: DataFrame, snapshot: DataFrame) -> DataFrame:
     """(partition, word) pairs where the saved count differs from a recount below through_offset."""
     pos = snapshot_positions(snapshot)

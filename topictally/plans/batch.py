@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topictally.functions.text import count_line, decode_utf8, receipt_line
 from topictally.functions.time import epoch_millis, hour_start, utc_timestamp
 from topictally.operators import commits as C
-from topictally.operators import counts, lists, quality, sketches, snapshots
+from topictally.operators import counts, delays, lists, quality, sketches, snapshots, word_report
 from topictally.operators.tokens import normalized_tokens as _normalized_tokens
 from topictally.operators.tokens import split_words as _split_words
 from topictally.operators.partitions import join_partitions
@@ -118,6 +118,11 @@ def message_length_stats(spark: SparkSession, d: str) -> DataFrame:
     return quality.message_length_stats(_distinct(spark, d, "value"))
 
 
+def trending_tokens(spark: SparkSession, d: str) -> DataFrame:
+    """The ten normalized tokens per topic and day that rose most in use since the day before."""
+    return counts.daily_risers(_normalized_tokens(_msgs(spark, d)), 10)
+
+
 # Running counts
 
 
@@ -218,6 +223,12 @@ def uncommitted_partitions(spark: SparkSession, d: str) -> DataFrame:
     return C.uncommitted_partitions(recs, _commits(spark, d), C.subscriptions_frame(spark))
 
 
+def processing_delay_hourly(spark: SparkSession, d: str) -> DataFrame:
+    """Per topic and hour, how long records waited for their trigger and how large triggers grew."""
+    recs = _distinct(spark, d, "timestamp").where(F.unix_micros("timestamp") >= 0)
+    return delays.hourly_delays(delays.taken_records(recs, read_table(spark, d, "trigger_offsets")))
+
+
 def replay_from_time(spark: SparkSession, d: str, start: str = "2026-03-05T00:00:00Z") -> DataFrame:
     """Records from the first offset of each partition stamped at or after ``start``."""
     recs = _distinct(spark, d, "value", "timestamp")
@@ -241,6 +252,12 @@ def resume_message_counter(spark: SparkSession, d: str) -> DataFrame:
     return snapshots.resume_counter(_msgs(spark, d, WORDS), _snapshot(spark, d))
 
 
+def rebuild_counter_state(spark: SparkSession, d: str) -> DataFrame:
+    """The tally group's counts made anew from the topic up to its committed positions, written as a snapshot."""
+    latest = C.latest_commits(_commits(spark, d).where(F.col("group_id") == "tally"))
+    return kept(snapshots.rebuild_snapshot(_msgs(spark, d, WORDS), latest), "counter-state")
+
+
 def merge_message_totals(spark: SparkSession, d: str) -> DataFrame:
     """Saved totals plus records past the saved position, per word."""
     return snapshots.merge_totals(_msgs(spark, d, WORDS), _snapshot(spark, d))
@@ -320,6 +337,18 @@ def out_of_vocabulary_messages(spark: SparkSession, d: str) -> DataFrame:
     return quality.out_of_vocabulary(_words_totals(spark, d), read_table(spark, d, "vocabulary"))
 
 
+def daily_word_report(spark: SparkSession, d: str) -> DataFrame:
+    """How often each vocabulary word was sent per day: as it is, and after repair of case and white space.
+
+    The report is written by date, and the records that can't be counted as a table of
+    their own, each with its reason.
+    """
+    judged = word_report.unusable_reason(word_report.without_retries(read_records(spark, d).where(F.col("topic") == WORDS)))
+    kept(judged.where(F.col("reason").isNotNull()), "unreported-records")
+    daily = kept(word_report.daily_messages(judged.where(F.col("reason").isNull())), "daily-messages")
+    return kept(word_report.word_report(daily, read_table(spark, d, "vocabulary")), "word-report", by=["dt"])
+
+
 # Approximate
 
 

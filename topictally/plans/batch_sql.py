@@ -333,6 +333,55 @@ FROM (SELECT *, epoch_ms(commit_ts) - epoch_ms(lag(commit_ts) OVER (
 GROUP BY ALL
 """
 
+# For each token: its count on the day and on the calendar date before.
+DAILY_RISERS_SQL = PRELUDE + """,
+dc AS (SELECT topic, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, word, count(*) AS cnt FROM nt GROUP BY ALL)
+SELECT topic, day, CAST(row_number() OVER (PARTITION BY topic, day ORDER BY rise DESC, word) AS INTEGER) AS rank,
+       word, cnt, previous, rise
+FROM (SELECT a.topic, a.day, a.word, a.cnt, coalesce(b.cnt, 0) AS previous, a.cnt - coalesce(b.cnt, 0) AS rise
+      FROM dc a LEFT JOIN dc b ON b.topic = a.topic AND b.day = a.day - 1 AND b.word = a.word
+      WHERE EXISTS (SELECT 1 FROM dc e WHERE e.topic = a.topic AND e.day = a.day - 1))
+WHERE rise > 0 QUALIFY rank <= 10
+"""
+
+HOURLY_DELAYS_SQL = PRELUDE + f""",
+taken AS (
+  SELECT r.topic, t.trigger_ts, {_floor_ts('t.trigger_ts', 3_600_000_000)} AS hour,
+         CAST(floor((epoch_us(t.trigger_ts) - epoch_us(r.timestamp)) / 1000) AS BIGINT) AS delay
+  FROM rec r JOIN (SELECT DISTINCT * FROM trigger_offsets) t
+    ON t.topic = r.topic AND t.partition = r.partition AND r."offset" >= t.from_offset AND r."offset" < t.until_offset
+  WHERE epoch_us(r.timestamp) >= 0)
+SELECT topic, hour, count(DISTINCT trigger_ts) AS triggers, count(*) AS records, max(size) AS max_records,
+       quantile_disc(delay, 0.5) AS p50_ms, quantile_disc(delay, 0.99) AS p99_ms, max(delay) AS max_ms
+FROM (SELECT *, count(*) OVER (PARTITION BY topic, trigger_ts) AS size FROM taken) GROUP BY topic, hour
+"""
+
+REBUILT_COUNTER_STATE_SQL = PRELUDE + """
+SELECT p.group_id, m.topic, m.partition, m.v AS word, count(*) AS cnt, p.committed_offset AS through_offset, p.commit_ts AS saved_at
+FROM msg m JOIN pos p ON p.topic = m.topic AND p.partition = m.partition AND m."offset" < p.committed_offset
+WHERE p.group_id = 'tally' AND m.topic = 'words' GROUP BY ALL
+"""
+
+DAILY_WORD_REPORT_SQL = PRELUDE + """,
+good AS (
+  SELECT CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS dt, decode(value) AS v
+  FROM (SELECT *, row_number() OVER (PARTITION BY partition, key, value ORDER BY "offset") AS copy FROM rec WHERE topic = 'words')
+  WHERE (key IS NULL OR copy = 1) AND value IS NOT NULL AND try(decode(value)) IS NOT NULL AND epoch_us(timestamp) >= 0),
+fixed AS (
+  SELECT dt, v, translate(regexp_replace(v, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'),
+                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS f FROM good)
+SELECT d.dt, w.word_id, w.word, count(*) FILTER (WHERE g.v = w.word) AS exact,
+       count(*) FILTER (WHERE g.v <> w.word AND g.f = w.word) AS repaired, count(*) FILTER (WHERE g.v = w.word OR g.f = w.word) AS total
+FROM (SELECT DISTINCT dt FROM good) d CROSS JOIN vocabulary w LEFT JOIN fixed g ON g.dt = d.dt AND (g.v = w.word OR g.f = w.word)
+GROUP BY ALL
+"""
+
+RESUMED_WINDOW_COUNTS_SQL = PRELUDE + f"""
+SELECT {_floor_ts('s.ts', 5_000_000)} AS window_start, s.word, count(*) AS cnt
+FROM sp s LEFT JOIN pos p ON p.group_id = 'batcher' AND p.topic = s.topic AND p.partition = s.partition
+WHERE p.committed_offset IS NULL OR s."offset" >= p.committed_offset GROUP BY ALL
+"""
+
 # Streaming jobs: their final output equals a batch statement over the whole table.
 
 MESSAGE_COUNT_LINES_SQL = PRELUDE + """

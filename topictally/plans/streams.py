@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictally.functions.time import utc_timestamp
+from topictally.operators.commits import positions
 from topictally.operators.generate import vocabulary_words
 from topictally.operators.partitions import join_partitions
 from topictally.operators.tokens import normalized_tokens
@@ -32,11 +33,13 @@ def _records_path(d: str) -> str:
     return table_path(d, "topic_records")
 
 
-def _consume(spark: SparkSession, d: str, name: str, step, topics=None, text: bool = False, **seed) -> tuple[K.Consumer, str]:
+def _consume(
+    spark: SparkSession, d: str, name: str, step, topics=None, text: bool = False, source: DataFrame | None = None, **seed
+) -> tuple[K.Consumer, str]:
     run = folders.new_run_folder(spark, name)
     c = K.Consumer(step, f"{run}/state", f"{run}/out", text_dir=f"{run}/lines" if text else None, **seed)
-    q = jobs.run_consumer(topic_stream(spark, _records_path(d), topics), c, f"{run}/checkpoint")
-    jobs.await_done(q)
+    records = topic_stream(spark, _records_path(d), topics) if source is None else source
+    jobs.await_done(jobs.run_consumer(records, c, f"{run}/checkpoint"))
     return c, run
 
 
@@ -64,6 +67,20 @@ def batch_word_count_consumer(spark: SparkSession, d: str) -> DataFrame:
     return totals
 
 
+def broker_word_count_consumer(spark: SparkSession, d: str, source: DataFrame | None = None) -> DataFrame:
+    """The batcher group resumed at its committed positions: space-split token counts per 5 s window.
+
+    ``source`` is a stream of topic records, such as a broker subscription from
+    ``streaming.sources.broker_stream``; without one the topic table is read. Partitions
+    that the group never committed are read from their first record. The new positions
+    are written after each batch's counts.
+    """
+    saved = positions(read_table(spark, d, "consumer_commits"), "batcher")
+    starts = saved.select("topic", "partition", F.col("committed_offset").alias("next_offset"))
+    c, _ = _consume(spark, d, "broker_word_count_consumer", K.window_count_step, source=source, initial_positions=starts)
+    return c.output(spark).groupBy("window_start", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
 def list_sink_consumer(spark: SparkSession, d: str) -> DataFrame:
     """The lister group: the whole list store after appending topic words to the stored lists."""
     stored = read_table(spark, d, "list_snapshot").select("list_key", "idx", "element")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,11 +84,11 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(version_path(root, version))
 
 
-def kept(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows as a table in a new run folder and read them back."""
+def kept(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as a table in a new run folder, in folders by the columns ``by``, and read them back."""
     path = f"{new_run_folder(rows.sparkSession, name)}/table"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def kept_lines(rows: DataFrame, name: str, line: str = "line") -> DataFrame:
