@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from topictally.streaming.folders import new_run_folder
 
 #: Texts are worked on in slices of about this many bytes, so memory doesn't follow the rows of a batch.
-SLICE_BYTES = 8 << 20
+#: Line features take some 35 times the slice's size while they are made.
+SLICE_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
