@@ -14,7 +14,8 @@ from topictally.operators import lists
 from topictally.plans.goals import goal_name, start
 from topictally.sources.records import messages
 from topictally.streaming import folders
-from topictally.streaming.sinks import push_lists
+from topictally.streaming.sinks import push_lists, to_broker_rows
+from topictally.streaming.sources import topic_stream
 
 
 def test_goal_names_ignore_case_and_unknown_ones_fail():
@@ -56,6 +57,23 @@ def test_lister_goal_appends_after_stored_lists(spark):
     assert out.where(F.col("list_key") == "pell").agg(F.min("idx")).first()[0] == 1
 
 
+def test_lister_goal_reads_a_given_stream_and_delivers_its_entries(spark):
+    run = folders.new_run_folder(spark, "test-goal")
+    d = _tables(spark, run)
+    source = topic_stream(spark, f"{d}/topic_records.parquet")
+    delivered = []
+    q = start(spark, "lister", f"{d}", f"{run}/lister", source=source, deliver=lambda rows: delivered.extend(rows.collect()))
+    q.awaitTermination()
+    out = spark.read.parquet(f"{run}/lister/out").select("list_key", "idx", "element")
+    assert sorted((r.list_key, r.idx, r.element) for r in delivered) == sorted(tuple(r) for r in out.collect())
+    assert delivered
+
+
+def test_broker_rows_carry_bytes_and_partition(spark):
+    rows = to_broker_rows(spark.createDataFrame([("k", "é", 3), (None, None, 0)], "key string, value string, partition int"))
+    assert [(r.key, r.value, r.partition) for r in rows.collect()] == [(b"k", "é".encode(), 3), (None, None, 0)]
+
+
 def test_producer_goal_emits_receipts(spark):
     run = folders.new_run_folder(spark, "test-goal")
     d = _tables(spark, run)

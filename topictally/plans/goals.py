@@ -13,11 +13,15 @@ Goal names are case-insensitive; an unknown name raises ``ValueError``.
 - ``tokens``: running count per normalized token of both topics; one line per
   token.
 
-Every goal keeps its checkpoint, state and output under ``out_dir``.
+Every goal keeps its checkpoint, state and output under ``out_dir``. Consumers read the
+topic table unless they are given another stream of records, such as a broker
+subscription, and what a batch wrote can be delivered to an outside service as well.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,6 +63,17 @@ class _ProducerSink:
             b.unpersist()
 
 
+class _Delivering:
+    """Runs a batch through ``sink`` and then delivers what it wrote; a retried batch is delivered again."""
+
+    def __init__(self, sink: Callable[[DataFrame, int], None], output_dir: str, deliver: Callable[[DataFrame], None]):
+        self.sink, self.output_dir, self.deliver = sink, output_dir, deliver
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.sink(batch, batch_id)
+        self.deliver(batch.sparkSession.read.parquet(f"{self.output_dir}/batch_id={batch_id}"))
+
+
 class _BatcherSink(K.Consumer):
     """The window-count consumer that also writes each batch's preview text."""
 
@@ -77,8 +92,17 @@ def start(
     topic: str = "words",
     interval_ms: int = 100,
     seed: int = 42,
+    source: DataFrame | None = None,
+    deliver: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Start the pipeline ``goal`` reading the tables in ``tables_dir``; returns the running query."""
+    """Start the pipeline ``goal`` reading the tables in ``tables_dir``; returns the running query.
+
+    ``source`` is a stream of topic records that a consumer reads instead of the topic
+    table, such as ``broker_stream(spark, servers, topics)``. ``deliver`` is called with
+    what each batch wrote: ``lambda rows: write_broker_topic(rows, servers, topic)``
+    publishes the producer's records, and ``lambda rows: push_lists(rows, client)`` sends
+    the lister's entries to a list store.
+    """
     g = goal_name(goal)
     trig = trigger or ({"processingTime": "5 seconds"} if g == "batcher" else jobs.CATCH_UP)
     ckpt = f"{out_dir}/checkpoint"
@@ -86,17 +110,20 @@ def start(
         words = vocabulary_words(read_table(spark, tables_dir, "vocabulary"))
         s = paced_word_stream(spark, words, seed, interval_ms, topic=f"{topic}_out")
         t = trigger or {"processingTime": "5 seconds"}
-        return s.writeStream.foreachBatch(_ProducerSink(out_dir)).option("checkpointLocation", ckpt).trigger(**t).start()
-    records = table_path(tables_dir, "topic_records")
+        sink = _ProducerSink(out_dir)
+        sink = sink if deliver is None else _Delivering(sink, f"{out_dir}/topic", deliver)
+        return s.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt).trigger(**t).start()
+    records = topic_stream(spark, table_path(tables_dir, "topic_records")) if source is None else source
+    if g in ("tally", "lister"):
+        records = records.where(F.col("topic") == topic)
+    state, out = f"{out_dir}/state", f"{out_dir}/out"
     if g == "tally":
-        c = K.Consumer(K.message_count_step, f"{out_dir}/state", f"{out_dir}/out", text_dir=f"{out_dir}/lines")
-        return jobs.run_consumer(topic_stream(spark, records, [topic]), c, ckpt, trig)
-    if g == "tokens":
-        c = K.Consumer(K.token_count_step, f"{out_dir}/state", f"{out_dir}/out", text_dir=f"{out_dir}/lines")
-        return jobs.run_consumer(topic_stream(spark, records), c, ckpt, trig)
-    if g == "batcher":
-        c = _BatcherSink(K.window_count_step, f"{out_dir}/state", f"{out_dir}/out", text_dir=f"{out_dir}/preview")
-        return jobs.run_consumer(topic_stream(spark, records), c, ckpt, trig)
-    stored = read_table(spark, tables_dir, "list_snapshot")
-    c = K.Consumer(K.list_append_step, f"{out_dir}/state", f"{out_dir}/out", initial_state=K.stored_list_lengths(stored))
-    return jobs.run_consumer(topic_stream(spark, records, [topic]), c, ckpt, trig)
+        c = K.Consumer(K.message_count_step, state, out, text_dir=f"{out_dir}/lines")
+    elif g == "tokens":
+        c = K.Consumer(K.token_count_step, state, out, text_dir=f"{out_dir}/lines")
+    elif g == "batcher":
+        c = _BatcherSink(K.window_count_step, state, out, text_dir=f"{out_dir}/preview")
+    else:
+        stored = read_table(spark, tables_dir, "list_snapshot")
+        c = K.Consumer(K.list_append_step, state, out, initial_state=K.stored_list_lengths(stored))
+    return jobs.run_consumer(records, c if deliver is None else _Delivering(c, out, deliver), ckpt, trig)

@@ -8,6 +8,8 @@ catch-up run (consume what is there, then stop) or e.g.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,7 @@ from topictally.functions.time import epoch_millis, utc_date
 from topictally.operators import counts
 from topictally.operators.tokens import normalized_tokens, split_words
 from topictally.sources.records import RECORD_ID
-from topictally.streaming.consumers import Consumer, decoded_messages
+from topictally.streaming.consumers import decoded_messages
 
 CATCH_UP = {"availableNow": True}
 
@@ -32,7 +34,7 @@ def await_done(*queries: StreamingQuery) -> None:
 
 
 def run_consumer(
-    stream: DataFrame, consumer: Consumer, checkpoint: str, trigger: dict = CATCH_UP, name: str | None = None
+    stream: DataFrame, consumer: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict = CATCH_UP, name: str | None = None
 ) -> StreamingQuery:
     """Start ``consumer`` on ``stream``; the checkpoint holds the source position of the group."""
     w = stream.writeStream.foreachBatch(consumer).option("checkpointLocation", checkpoint).trigger(**trigger)

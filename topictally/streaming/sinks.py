@@ -18,8 +18,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topictally.streaming.consumers import list_append_step, unseen_records
-
 # Python workers receive the push function by value, so they need not find the
 # package on their own path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,19 +80,3 @@ def push_lists(entries: DataFrame, client_factory: Callable, chunk: int = 500) -
     """
     ordered = entries.repartition("list_key").sortWithinPartitions("list_key", "idx")
     ordered.select("list_key", "element").foreachPartition(lambda rows: _push_partition(rows, client_factory, chunk))
-
-
-class ListStoreSink:
-    """foreachBatch writer that appends each batch's messages to the store's lists.
-
-    The position of the list lengths is kept by the store itself, so only the
-    order within the batch is computed here (``idx`` starts at 0 each batch).
-    """
-
-    def __init__(self, client_factory: Callable, chunk: int = 500):
-        self.client_factory = client_factory
-        self.chunk = chunk
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        entries, _ = list_append_step(unseen_records(batch, None), None)
-        push_lists(entries, self.client_factory, self.chunk)
