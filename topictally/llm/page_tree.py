@@ -41,21 +41,59 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
+#: Words of names. What follows "has" or "no", as in "has-sidebar", tells of the surroundings and not of the element.
+_WORD = re.compile(r"\b(?:has|no|with|without)[-_][\w-]*|([a-z]+)")
 
 
 @dataclass
 class Page:
-    """Blocks in page order: parent, depth, tag, names, own text length, link text length; and runs of text by block."""
+    """Blocks in page order: parent, depth, tag, names, link text length, whether it is an aside; and runs of text by block."""
 
     parents: list[int] = field(default_factory=lambda: [-1])
     depths: list[int] = field(default_factory=lambda: [0])
     tags: list[str] = field(default_factory=lambda: ["html"])
     names: list[frozenset[str]] = field(default_factory=lambda: [frozenset()])
     links: list[int] = field(default_factory=lambda: [0])
+    asides: list[bool] = field(default_factory=lambda: [False])
     runs: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _find_asides(page: Page) -> list[bool]:
+    """Whether each block is by its own tag or names something else than the article.
+
+    Elements around the whole text or around the article are frames and no asides, such as
+    a form around the whole body. The article is looked for within asides only if none
+    stands outside of them, and must have more text than all that does; so remarks and
+    teasers that are articles of their own stay asides.
+    """
+    asides = [t in ASIDE_TAGS or bool(n & ASIDE_WORDS) for t, n in zip(page.tags, page.names)]
+    held = [0] * len(asides)
+    for block, words in page.runs:
+        held[block] += len(words)
+    own = held.copy()
+    for i in range(len(held) - 1, 0, -1):
+        held[page.parents[i]] += held[i]
+    if not held[0]:
+        return asides
+    asides = [a and n < held[0] for a, n in zip(asides, held)]
+    inside, article = [False], [0]  # whether an aside is around the block; its article, if no aside is between them
+    for i in range(1, len(asides)):
+        parent = page.parents[i]
+        inside.append(asides[i] or inside[parent])
+        article.append(0 if asides[i] else article[parent] or (i if page.tags[i] in MAIN_TAGS else 0))
+    sizes: dict[int, int] = {}
+    for n, a in zip(own, article):
+        if n and a:
+            sizes[a] = sizes.get(a, 0) + n
+    if sizes and all(inside[a] for a in sizes):
+        at = max(sizes, key=sizes.__getitem__)
+        if sizes[at] > sum(n for n, i in zip(own, inside) if not i):
+            while at:
+                asides[at] = False
+                at = page.parents[at]
+    return asides
+
+
 def parse(source: str) -> Page:
     """Read a page; open elements end with their parents, stray end tags are ignored."""
     page, stack, pieces = Page(), [0], []
@@ -115,12 +153,13 @@ def parse(source: str) -> Page:
         page.depths.append(len(stack))
         page.tags.append(tag)
         found = _NAMES.findall(m["rest"]) if "=" in m["rest"] else ()
-        page.names.append(frozenset(w for n in found for w in _WORD.findall(n.lower())))
+        page.names.append(frozenset(w for n in found for w in _WORD.findall(n.lower()) if w))
         page.links.append(0)
         stack.append(len(page.parents) - 1)
         open_tags.append(tag)
     text(source[at:])
     end_run()
+    page.asides = _find_asides(page)
     return page
 
 
@@ -141,7 +180,7 @@ class Forest:
                 sentence[o + block] += words[-1] in ".!?…\"”"
         linked = np.array([n for p in pages for n in p.links])
         main = np.array([t in MAIN_TAGS for t in tags])
-        self.aside = np.array([t in ASIDE_TAGS or bool(n & ASIDE_WORDS) for t, n in zip(tags, names)])
+        self.aside = np.array([a for p in pages for a in p.asides])
         for rows in self.levels[1:]:
             self.aside[rows] |= self.aside[self.parents[rows]]
             main[rows] |= main[self.parents[rows]]
@@ -194,8 +233,7 @@ def _with_asides_inside(page: Page) -> Page:
     while at >= 0:
         above.add(at)
         at = page.parents[at]
-    is_aside = [t in ASIDE_TAGS or bool(n & ASIDE_WORDS) for t, n in zip(page.tags, page.names)]
-    parents = [main if a and i not in above else p for i, (a, p) in enumerate(zip(is_aside, page.parents))]
+    parents = [main if a and i not in above else p for i, (a, p) in enumerate(zip(page.asides, page.parents))]
 
     def depth(i: int) -> int:
         steps = 0
