@@ -33,8 +33,11 @@ ASIDE_WORDS = frozenset(
 MAIN_TAGS = frozenset("article main".split())
 MAIN_WORDS = frozenset("article content entry main post story text body".split())
 
+#: A self-closed svg is empty. The slash of an unquoted value, as in width=9/, doesn't close it.
+_EMPTY_SVG = r"""<svg(?=[\s/>])(?:\s++|[^\s"'>/=]++(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>]++))?+)*+/>"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    rf"|{_EMPTY_SVG}"
     rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?/][^>]*>",
@@ -95,14 +98,18 @@ def _find_asides(page: Page) -> list[bool]:
 
 
 def parse(source: str) -> Page:
-    """Read a page; open elements end with their parents, stray end tags are ignored."""
+    """Read a page; open elements end with their parents, stray end tags are ignored.
+
+    The head needs no end: what may stand in it has no text or is hidden, and any other
+    text or element belongs to the body even if no tag says so.
+    """
     page, stack, pieces = Page(), [0], []
     open_tags = ["html"]
-    in_link = in_head = False
+    in_link = False
     at = 0
 
     def text(piece: str) -> None:
-        if piece and not in_head:
+        if piece:
             piece = html.unescape(piece) if "&" in piece else piece
             pieces.append(piece)
             if in_link:
@@ -129,7 +136,6 @@ def parse(source: str) -> Page:
         tag = m["tag"].lower()
         if tag in ("head", "body"):
             end_run()
-            in_head = tag == "head" and not m["close"]
             continue
         if tag in INLINE:
             if tag == "a":
