@@ -31,12 +31,15 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: The order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 
-#: Strings that look random but are public by nature: UUIDs, file paths and URL paths, dates, placeholders.
+#: Strings that look random but are public by nature: UUIDs, dates, placeholders.
 ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|/?([\w=+-]{1,19}/)+[\w=+-]{0,19}|[\d_:-]+"
+    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[\d_:-]+"
     r"|.*(example|sample|placeholder|xxxx|your[_-]).*",
     re.IGNORECASE | re.ASCII,
 )
+#: File paths and URL paths, and the words and numbers in them.
+_PATH = re.compile(r"/?([\w=+-]{1,19}/)+[\w=+-]{0,19}", re.ASCII)
+_PATH_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 
 @dataclass(frozen=True)
@@ -87,6 +90,18 @@ def random_spans(text: str, rule: Entropy = Entropy()) -> list[tuple[int, int]]:
     return spans
 
 
+def _is_path(word: str) -> bool:
+    """Whether the string has slashes like a path and is made of words.
+
+    Base64 keys have slashes too, but upper case, lower case and digits take turns in them
+    after two characters on average; in paths, words and numbers have 2.75 or more.
+    """
+    if not _PATH.fullmatch(word):
+        return False
+    words = _PATH_WORD.findall(word)
+    return sum(map(len, words)) >= 2.75 * len(words)
+
+
 def find_secrets(text: str, rule: Entropy = Entropy()) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind; positions are code points, ends exclusive."""
     found = [("assign", m.start(), m.end()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
@@ -95,7 +110,7 @@ def find_secrets(text: str, rule: Entropy = Entropy()) -> list[tuple[str, int, i
     found += [("hex", m.start(), m.end()) for m in HEXADECIMAL.finditer(text)]
     for m in _CANDIDATE.finditer(text):
         word = m[0]
-        if word.isalpha() or ALLOWED.fullmatch(word):
+        if word.isalpha() or ALLOWED.fullmatch(word) or _is_path(word):
             continue
         found += [("entropy", m.start() + a, m.start() + b) for a, b in random_spans(word, rule)]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
