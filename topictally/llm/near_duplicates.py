@@ -102,7 +102,7 @@ def _node(values: np.ndarray) -> int:
 
 
 def describe(documents: DataFrame, like: Similarity) -> DataFrame:
-    """(doc_id, n_shingles, node, bands) per row: equal sets have the same node, empty ones none."""
+    """(_row, doc_id, n_shingles, node, bands) per row: equal sets have the same node, empty ones none."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column("text").to_pylist(), like.words)
@@ -114,6 +114,7 @@ def describe(documents: DataFrame, like: Similarity) -> DataFrame:
         bands = iter(keys.view(np.int64))
         return pa.record_batch(
             {
+                "_row": batch.column("_row"),
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
@@ -121,8 +122,8 @@ def describe(documents: DataFrame, like: Similarity) -> DataFrame:
             }
         )
 
-    schema = "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>"
-    return map_slices(documents.select("doc_id", "text"), work, schema)
+    schema = "_row bigint, doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>"
+    return map_slices(documents.select("_row", "doc_id", "text"), work, schema)
 
 
 def _linked(a: np.ndarray, b: np.ndarray, like: Similarity, signed: tuple[np.ndarray, np.ndarray] | None = None) -> bool:
@@ -199,13 +200,16 @@ def _compare_blocks(near: DataFrame, sets: DataFrame, like: Similarity) -> DataF
     return spread.join(sets, "node").groupBy("hub", "x", "y").applyInPandas(work, "a bigint, b bigint")
 
 
-def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every document.
+def _number_rows(documents: DataFrame) -> DataFrame:
+    """The documents with a number ``_row`` of their own, written so that it stays the same; ids can repeat or be null."""
+    return keep(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
 
-    ``component_id`` is the smallest doc_id reachable over links, ``kept`` whether it is
-    the document's own. Texts without words are linked with nothing. Rows that repeat a
-    doc_id each give their row; a null doc_id can't name a component, so such a row gets
-    the smallest id of its group, or null and is kept when the group has no id.
+def _group(documents: DataFrame, like: Similarity) -> DataFrame:
+    """(_row, doc_id, n_shingles, component, first) per numbered row.
+
+    ``first`` has the smallest doc_id of the component and, as ``_row``, the first row with
+    it; ids come before nulls. Texts without words have neither.
     """
     described = keep(describe(documents, like), "shingled")
     buckets = (
@@ -219,8 +223,8 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> Da
     hubs = met.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("hub"))
     near = keep(met.join(hubs, "bucket").select("hub", "node").distinct(), "neighbours")
 
-    # Full sets are made again from the texts of one document per node that met another.
-    wanted = described.join(near.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    # Full sets are made again from the texts of one row per node that met another.
+    wanted = described.join(near.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("_row").alias("_row"))
 
     def full_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = {_node(s): s for s in shingle_sets(batch.column("text").to_pylist(), like.words) if len(s)}
@@ -234,7 +238,7 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> Da
             ["node", "set", "signature"],
         )
 
-    texts = documents.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi")
+    texts = documents.select("_row", "text").join(wanted.select("_row"), "_row", "left_semi")
     sets = keep(map_slices(texts, full_sets, "node bigint, set binary, signature binary"), "sets")
 
     links = keep(_compare(near.where("hub <> node").toDF("a", "b"), sets, like), "links")
@@ -244,22 +248,36 @@ def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> Da
     if not late.isEmpty():
         components = connect(links.union(late))
 
-    joined = described.select("doc_id", "n_shingles", "node").join(components, "node", "left")
+    joined = described.select("_row", "doc_id", "n_shingles", "node").join(components, "node", "left")
     grouped = joined.withColumn("component", F.coalesce("component", "node"))
     # One row per component; equal texts are summed up before the shuffle, so a large group is no large task.
-    names = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(names, "component", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return named.select(
-        "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    firsts = grouped.where("component is not null").groupBy("component").agg(F.min(order).alias("first"))
+    return grouped.join(firsts, "component", "left").select("_row", "doc_id", "n_shingles", "component", "first")
+
+
+def near_duplicates(documents: DataFrame, like: Similarity = Similarity()) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for every document.
+
+    ``component_id`` is the smallest doc_id reachable over links; it is null if no row of
+    the group has an id. One row of each group is ``kept``, the first with that id. Texts
+    without words are linked with nothing and all kept.
+    """
+    grouped = _group(_number_rows(documents.select("doc_id", "text")), like)
+    return grouped.select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("_row") == F.col("first._row"), F.lit(True)).alias("kept"),
     )
 
 
 def keep_one_of_each(documents: DataFrame, like: Similarity = Similarity()) -> DataFrame:
-    """The documents, all columns, without those that have a near copy with a smaller doc_id.
+    """The documents, all columns, with one row of each group of near copies: the first with the smallest doc_id.
 
-    Of rows that repeat a doc_id with the same words one stays. Rows without a doc_id stay
-    unless a document with one is their near copy.
+    Rows count by themselves, so ids may repeat or be null; a row with an id goes before
+    those without. Texts without words all stay.
     """
-    groups = near_duplicates(documents, like)
-    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    numbered = _number_rows(documents)
+    dropped = _group(numbered, like).where("_row <> first._row").select("_row")
+    return numbered.join(dropped, "_row", "left_anti").select(documents.columns)
