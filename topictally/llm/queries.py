@@ -10,6 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topictally.llm.alignment import align_tokenizers
+from topictally.llm.instruction_packing import pack_examples
 from topictally.llm.language_model import score_texts
 from topictally.llm.near_duplicates import Similarity, near_duplicates
 from topictally.llm.nearest import nearest_vectors
@@ -19,6 +21,7 @@ from topictally.llm.quality import apply_rules, learn_field, score_quality
 from topictally.llm.round_trip import encode_and_decode
 from topictally.llm.secrets import scan_documents
 from topictally.llm.token_counts import count_tokens
+from topictally.llm.whitening import whiten
 from topictally.sources.records import read_table
 
 
@@ -104,3 +107,20 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, tables_dir, "pages")
     return extract_text(pages, learn_pages(pages))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 32 leading directions, uncorrelated and of variance 1."""
+    found = whiten(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
+    documents = read_table(spark, tables_dir, "documents")
+    return align_tokenizers(documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def packed_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens with hardly any padding."""
+    return pack_examples(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
