@@ -76,3 +76,28 @@ def test_vocabulary_above_a_hundred_thousand_words(spark):
 def test_message_bodies_are_not_read_where_unused(spark, sf0001, job):
     plan = getattr(batch, job)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "topic" in plan and "value#" not in plan
+
+
+def test_records_above_a_gap_wait_for_the_missing_ones(spark):
+    run = folders.new_run_folder(spark, "test-held")
+    c = K.Consumer(K.message_count_step, f"{run}/state", f"{run}/out", hold=1)
+    c(_records(spark, range(0, 20, 2)), 0)
+    assert c.output(spark).count() == 0
+    c(_records(spark, range(1, 20, 2)), 1)
+    c(_records(spark, [20, 25, 25, 3]), 2)  # 21 to 24 never come, 3 comes again
+    rows = c.output(spark).orderBy("offset").collect()
+    assert [(r["offset"], r["cnt"]) for r in rows] == [(i, i + 1) for i in range(21)]
+    c.finish(spark)
+    c.finish(spark)
+    c(_records(spark, [26]), 3)
+    c(_records(spark, [26, 27]), 4)
+    rows = c.output(spark).where("offset > 20").orderBy("offset").collect()
+    assert [(r["offset"], r["cnt"]) for r in rows] == [(25, 22), (26, 23), (27, 24)]
+
+
+def test_consumed_records_are_kept_as_ranges(spark):
+    c = _consumer(spark)
+    for i in range(4):
+        c(_records(spark, [o for o in range(i * 100, i * 100 + 100) if o != 150]), i)
+    ranges = c.tables.read(spark, c.tables.latest(spark))["consumed"]
+    assert sorted((r["first"], r["last"]) for r in ranges.collect()) == [(0, 149), (151, 399)]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topictally.functions.text import count_line, pair_line
+from topictally.functions.text import pair_line
 from topictally.functions.time import utc_date, window_start
 from topictally.operators.running import offset_bucket, running_count
 
@@ -51,10 +51,6 @@ def running_token_counts(tokens: DataFrame) -> DataFrame:
     return running_count(d, [*PARTITION_KEY, "word"], ["offset", "pos"], offset_bucket("offset"))
 
 
-def with_count_line(df: DataFrame, word: str = "word", cnt: str = "cnt") -> DataFrame:
-    return df.withColumn("line", count_line(word, cnt))
-
-
 def cumulative_window_counts(counts: DataFrame) -> DataFrame:
     """Add ``total``: the token's count over all windows starting at or before this one.
 

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from topictally.operators.running import OFFSET_BUCKET, running_count
 
-LIST_COLUMNS = ["list_key", "idx", "element"]
-
 
 def list_order_bucket() -> F.Column:
     o = F.col("offset")
@@ -27,20 +25,9 @@ def append_entries(msgs: DataFrame, stored: DataFrame | None = None) -> DataFram
     (topic, partition, offset), so lower offsets of a partition get lower idx.
     """
     d = msgs.select("topic", "partition", "offset", F.col("value").alias("list_key"))
-    numbered = running_count(d, ["list_key"], ["topic", "partition", "offset"], list_order_bucket(), out="n")
-    if stored is None:
-        base = numbered.withColumn("idx", F.col("n") - 1)
-    else:
-        tails = stored.groupBy("list_key").agg(F.max("idx").alias("__m"))
-        base = numbered.join(tails, "list_key", "left").withColumn(
-            "idx", F.coalesce(F.col("__m"), F.lit(-1)) + F.col("n")
-        )
-    return base.select("list_key", F.col("idx").cast("bigint"), F.col("list_key").alias("element"))
-
-
-def store_after_append(stored: DataFrame, msgs: DataFrame) -> DataFrame:
-    """The whole list store after appending: stored rows unchanged plus the new entries."""
-    return stored.select(*LIST_COLUMNS).unionByName(append_entries(msgs, stored))
+    lengths = None if stored is None else stored.groupBy("list_key").agg((F.max("idx") + 1).alias("cnt"))
+    numbered = running_count(d, ["list_key"], ["topic", "partition", "offset"], list_order_bucket(), out="n", saved=lengths)
+    return numbered.select("list_key", (F.col("n") - 1).cast("bigint").alias("idx"), F.col("list_key").alias("element"))
 
 
 def list_lengths(stored: DataFrame, msgs: DataFrame) -> DataFrame:

@@ -47,9 +47,15 @@ def time_bucket(ts: Column | str, width_micros: int) -> Column:
 _B, _PRE, _IN, _PART = "__bucket", "__prefix", "__in", "__part"
 
 
-def _bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, within, part, prefix) -> DataFrame:
+def _bucketed(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, within, part, prefix, start: DataFrame | None = None
+) -> DataFrame:
     """Rows of ``df`` with ``__in`` (a window expression over the bucket, ordered)
-    and ``__prefix`` (``prefix`` of the bucket summaries ``part`` of earlier buckets)."""
+    and ``__prefix`` (``prefix`` of the bucket summaries ``part`` of earlier buckets).
+
+    ``start`` (keys, __start), at most one row per key, is added to the prefix. It meets
+    the bucket summaries, not the rows, so a hot key's rows are never joined by key alone.
+    """
     keys = list(keys)
     d = df.withColumn(_B, bucket)
     d = d.where(F.col(_B).isNotNull())
@@ -64,6 +70,9 @@ def _bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     per = d.groupBy(*keys, _B).agg(F.first(_PART).alias(_PART), F.count(F.struct(*d.columns)).alias("__rows"))
     earlier = Window.partitionBy(*keys).orderBy(_B)
     per = per.select(*keys, _B, prefix(F.col(_PART), earlier).alias(_PRE))
+    if start is not None:
+        total = F.coalesce(F.col(_PRE), F.lit(0)) + F.coalesce(F.col("__start"), F.lit(0))
+        per = per.join(start, keys, "left").select(*keys, _B, total.alias(_PRE))
     return d.join(per, [*keys, _B]).drop(_PART)
 
 
@@ -72,17 +81,20 @@ def _all_before(w: Window) -> Window:
 
 
 def running_count(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, out: str = "cnt"
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, out: str = "cnt", saved: DataFrame | None = None
 ) -> DataFrame:
     """``out`` = 1 + number of rows with the same keys earlier in ``order``.
 
     ``bucket`` must be non-decreasing in ``order``; ``order`` must be unique per key.
+    Counts go on from those in ``saved`` (keys, cnt), at most one row per key.
     """
+    start = None if saved is None else saved.select(*keys, F.col("cnt").alias("__start"))
     j = _bucketed(
         df, keys, order, bucket,
         lambda w: F.row_number().over(w),
         lambda wb, w: F.count(F.lit(1)).over(wb),
         lambda c, e: F.sum(c).over(_all_before(e)),
+        start,
     )
     return j.withColumn(out, F.coalesce(F.col(_PRE), F.lit(0)) + F.col(_IN)).drop(_B, _PRE, _IN)
 

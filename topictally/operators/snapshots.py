@@ -32,11 +32,10 @@ def resume_counter(msgs: DataFrame, snapshot: DataFrame) -> DataFrame:
     new = past_position(msgs, snapshot_positions(snapshot)).select(
         "topic", "partition", "offset", F.col("value").alias("word")
     )
-    counted = running_count(new, [*PARTITION_KEY, "word"], ["offset"], offset_bucket("offset"), out="__n")
-    saved = snapshot.groupBy(*PARTITION_KEY, "word").agg(F.sum("cnt").alias("__saved"))
-    j = counted.join(saved, [*PARTITION_KEY, "word"], "left")
-    cnt = (F.coalesce(F.col("__saved"), F.lit(0)) + F.col("__n")).alias("cnt")
-    return j.select("topic", "partition", "offset", "word", cnt).withColumn("line", count_line("word", "cnt"))
+    keys = [*PARTITION_KEY, "word"]
+    saved = snapshot.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
+    counted = running_count(new, keys, ["offset"], offset_bucket("offset"), saved=saved)
+    return counted.select(*PARTITION_KEY, "offset", "word", "cnt", count_line("word", "cnt").alias("line"))
 
 
 def merge_totals(msgs: DataFrame, snapshot: DataFrame) -> DataFrame:

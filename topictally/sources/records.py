@@ -35,17 +35,6 @@ WIRE_SCHEMA = StructType(
     ]
 )
 
-COMMIT_SCHEMA = StructType(
-    [
-        StructField("group_id", StringType()),
-        StructField("topic", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("committed_offset", LongType()),
-        StructField("commit_ts", TimestampType()),
-        StructField("member_id", StringType()),
-    ]
-)
-
 COMMIT_ID = ["group_id", "topic", "partition", "commit_ts", "committed_offset"]
 
 

@@ -7,19 +7,19 @@ A consumer handles each micro-batch of delivered records in three steps:
    below the position that it never consumed is an error;
 2. compute its output for the new records, continuing its saved state
    (a running count per key, or the length of each keyed list);
-3. write the output, then the new state and the new positions, as version
-   ``batch_id`` of tables in its state folder.
+3. write the output, then publish the new state and the new positions together.
 
-Every write replaces the folder of its batch id, so a batch retried after a
+Output is written to a folder named by the batch id, so a batch retried after a
 failure or replayed after a restart rewrites the same files: output is written
-exactly once. State and positions are versioned tables, which also cuts the
-lineage of each batch. The same processor runs a batch DataFrame as one "run"
-(see :meth:`Consumer.run`), so incremental batch jobs and streams share code.
-
-Within a partition records must arrive in offset order across batches, as a
-broker delivers them; within a batch any order is fine. The identities of consumed
-records are saved beside the positions, so a redelivery, which counts once, can be
-told from a record that comes too late, which stops the consumer.
+exactly once. State and positions are versioned tables: a batch adds the keys and
+partitions that it changed, however large the state is, and a crash leaves the version
+before it. The same processor runs a batch DataFrame as one "run" (see
+:meth:`Consumer.run`), so incremental batch jobs and streams share code.
+
+Which records were consumed is kept as ranges of offsets. By them a redelivery, which
+counts once, is told from a record that comes too late, which stops the consumer. A
+consumer with ``hold`` set waits so many batches for the offsets missing below
+them, so files that arrive out of order are consumed in order.
 """
 
 from __future__ import annotations
@@ -33,17 +33,19 @@ from topictally.functions.text import count_line, decode_utf8
 from topictally.operators import counts
 from topictally.operators.lists import list_order_bucket
 from topictally.operators.partitions import PARTITION_KEY, join_partitions
-from topictally.operators.running import offset_bucket, running_count
+from topictally.operators.ranges import merged_ranges, offset_ranges, outside_ranges
+from topictally.operators.running import offset_bucket, previous_value, running_count
 from topictally.operators.tokens import normalized_tokens, split_words
 from topictally.sources.records import RECORD_ID, distinct_records
-from topictally.streaming import folders
+from topictally.streaming.versions import VersionedTables
 
-# step(new_records, previous_state or None) -> (output, next_state), where
-# next_state(output as written) gives the new state, or is None for no state.
+# step(new_records, previous_state or None) -> (output, changed_state), where
+# changed_state(output as written) gives the new values of the keys in the output,
+# or is None for no state.
 # Deriving the state from the written output (read back from its files) means
 # the batch is not decoded and tokenized a second time.
-NextState = Callable[[DataFrame], DataFrame] | None
-Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, NextState]]
+ChangedState = Callable[[DataFrame], DataFrame] | None
+Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, ChangedState]]
 
 
 def unseen_records(batch: DataFrame, positions: DataFrame | None) -> DataFrame:
@@ -59,9 +61,9 @@ def unseen_records(batch: DataFrame, positions: DataFrame | None) -> DataFrame:
 def refuse_skipped(batch: DataFrame, positions: DataFrame, consumed: DataFrame, start: DataFrame | None) -> None:
     """Raise ValueError if the batch has a record below its position that was never consumed.
 
-    ``start`` holds the positions that the consumer began with; records below those are
-    not its own. Usually no record is below its position, and the identities in
-    ``consumed`` aren't read.
+    ``consumed`` has the consumed offsets as ranges. ``start`` holds the positions that the
+    consumer began with; records below those are not its own. Usually no record is below
+    its position, and the ranges aren't read.
     """
     late = join_partitions(batch.select(*RECORD_ID), positions, "inner").where("offset < next_offset").drop("next_offset")
     if start is not None:
@@ -69,21 +71,41 @@ def refuse_skipped(batch: DataFrame, positions: DataFrame, consumed: DataFrame,
     late = late.distinct()
     if late.isEmpty():
         return
-    lost = late.join(consumed, RECORD_ID, "left_anti").first()
+    lost = outside_ranges(late, consumed).first()
     if lost is not None:
         raise ValueError(
             f"record {lost['offset']} of {lost['topic']}/{lost['partition']} arrived after later ones were consumed;"
-            " read the files of a partition in offset order, or more of them per batch"
+            " hold records for more batches, or read the files of a partition in offset order"
         )
 
 
-def advance_positions(positions: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Committed positions after consuming ``records``: next offset to read per partition."""
-    cur = records.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("next_offset"))
-    if positions is None:
-        return cur
-    both = positions.select(*PARTITION_KEY, "next_offset").unionByName(cur)
-    return both.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset"))
+def split_at_gaps(records: DataFrame, positions: DataFrame | None, oldest: int) -> tuple[DataFrame, DataFrame]:
+    """Records to consume now, and those above a gap in their partition that may still fill.
+
+    ``records`` are distinct, at or past their position, with the batch they ``arrived``
+    in. A gap is no longer waited for once the record above it arrived in batch ``oldest``
+    or before. A partition without a position begins with a gap: its first offset isn't known.
+    """
+    order = records.select(*RECORD_ID, "arrived")
+    order = previous_value(order, PARTITION_KEY, ["offset"], offset_bucket("offset"), "offset", "before")
+    expected = F.col("before") + 1
+    if positions is not None:
+        order, expected = join_partitions(order, positions), F.coalesce(expected, "next_offset")
+    open_gap = (expected.isNull() | (F.col("offset") > expected)) & (F.col("arrived") > oldest)
+    limits = order.where(open_gap).groupBy(*PARTITION_KEY).agg(F.min("offset").alias("limit"))
+    judged = join_partitions(records, limits)
+    ready = F.col("limit").isNull() | (F.col("offset") < F.col("limit"))
+    return judged.where(ready).drop("limit", "arrived"), judged.where(~ready).drop("limit")
+
+
+def next_positions(records: DataFrame) -> DataFrame:
+    """The next offset to read of each partition in ``records``."""
+    return records.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("next_offset"))
+
+
+def latest_positions(positions: DataFrame) -> DataFrame:
+    """The furthest of several positions of each partition."""
+    return positions.groupBy(*PARTITION_KEY).agg(F.max("next_offset").alias("next_offset"))
 
 
 def decoded_messages(records: DataFrame) -> DataFrame:
@@ -92,70 +114,44 @@ def decoded_messages(records: DataFrame) -> DataFrame:
     return r.select("topic", "partition", "offset", "timestamp", decode_utf8("value").alias("value"))
 
 
-def continue_counts(
-    items: DataFrame, saved: DataFrame | None, keys: Sequence[str], order: Sequence[str], bucket
-) -> DataFrame:
-    """Running counts ``cnt`` of ``items`` per ``keys``, continuing ``saved`` (keys, cnt). Keys must not be null."""
-    keys = list(keys)
-    numbered = running_count(items, keys, order, bucket, out="__n")
-    if saved is None:
-        return numbered.withColumn("cnt", F.col("__n")).drop("__n")
-    prev = saved.select(*keys, F.col("cnt").alias("__saved"))
-    return numbered.join(prev, keys, "left").withColumn(
-        "cnt", F.coalesce(F.col("__saved"), F.lit(0)) + F.col("__n")
-    ).drop("__n", "__saved")
-
-
-def merged_counts(saved: DataFrame | None, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Saved counts updated with the latest count per key (counts only grow)."""
-    keys = list(keys)
-    if saved is None:
-        return latest
-    both = saved.select(*keys, "cnt").unionByName(latest.select(*keys, "cnt"))
-    return both.groupBy(*keys).agg(F.max("cnt").alias("cnt"))
+def highest_counts(counted: DataFrame) -> DataFrame:
+    """The highest ``cnt`` per key, which is the latest one, as counts only grow."""
+    return counted.groupBy(*[c for c in counted.columns if c != "cnt"]).agg(F.max("cnt").alias("cnt"))
 
 
 # Steps of the consumer groups
 
 
-def _latest_per_key(keys: Sequence[str], saved: DataFrame | None) -> NextState:
-    keys = list(keys)
-    return lambda written: merged_counts(saved, written.groupBy(*keys).agg(F.max("cnt").alias("cnt")), keys)
-
-
-def message_count_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, NextState]:
+def message_count_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
     """Running count per whole message and partition, with the '(word, cnt)' log line."""
     keys = [*PARTITION_KEY, "word"]
     m = decoded_messages(records).select("topic", "partition", "offset", F.col("value").alias("word"))
-    rows = continue_counts(m, saved, keys, ["offset"], offset_bucket("offset"))
+    rows = running_count(m, keys, ["offset"], offset_bucket("offset"), saved=saved)
     out = rows.select("topic", "partition", "offset", "word", "cnt", count_line("word", "cnt").alias("line"))
-    return out, _latest_per_key(keys, saved)
+    return out, lambda written: highest_counts(written.select(*keys, "cnt"))
 
 
-def token_count_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, NextState]:
+def token_count_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
     """Running count per normalized token and partition, with the '(word, cnt)' line."""
     keys = [*PARTITION_KEY, "word"]
     t = normalized_tokens(decoded_messages(records).drop("timestamp"))
-    rows = continue_counts(t, saved, keys, ["offset", "pos"], offset_bucket("offset"))
+    rows = running_count(t, keys, ["offset", "pos"], offset_bucket("offset"), saved=saved)
     out = rows.select(
         "topic", "partition", "offset", "pos", "word", "cnt", count_line("word", "cnt").alias("line")
     )
-    return out, _latest_per_key(keys, saved)
+    return out, lambda written: highest_counts(written.select(*keys, "cnt"))
 
 
-def list_append_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, NextState]:
+def list_append_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
     """Entries appended to the list named by each message; state is each list's length."""
     m = decoded_messages(records).select("topic", "partition", "offset", F.col("value").alias("list_key"))
-    rows = continue_counts(m, saved, ["list_key"], ["topic", "partition", "offset"], list_order_bucket())
+    rows = running_count(m, ["list_key"], ["topic", "partition", "offset"], list_order_bucket(), saved=saved)
     out = rows.select("list_key", (F.col("cnt") - 1).cast("bigint").alias("idx"), F.col("list_key").alias("element"))
 
-    def next_state(written: DataFrame) -> DataFrame:
-        return merged_counts(saved, written.groupBy("list_key").agg((F.max("idx") + 1).alias("cnt")), ["list_key"])
+    return out, lambda written: written.groupBy("list_key").agg((F.max("idx") + 1).alias("cnt"))
 
-    return out, next_state
 
-
-def window_count_step(records: DataFrame, saved: DataFrame | None, seconds: int = 5) -> tuple[DataFrame, NextState]:
+def window_count_step(records: DataFrame, saved: DataFrame | None, seconds: int = 5) -> tuple[DataFrame, ChangedState]:
     """This batch's space-split token counts per window of record time (no state kept).
 
     A window cut by batch boundaries gets a partial count from each batch; the
@@ -173,9 +169,10 @@ def stored_list_lengths(stored: DataFrame) -> DataFrame:
 class Consumer:
     """A consumer group's micro-batch processor; pass it to ``writeStream.foreachBatch``.
 
-    Folders: ``<state>/state/v=<batch>``, ``<state>/positions/v=<batch>`` and
-    ``<output>/batch_id=<batch>``. ``initial_state`` and ``initial_positions`` seed
-    the first batch, as when a group resumes from a snapshot.
+    ``state_dir`` holds the versioned tables and ``<output_dir>/batch_id=<batch>`` what each
+    batch wrote. ``initial_state`` and ``initial_positions`` seed the first batch, as when a
+    group resumes from a snapshot. ``hold`` is the number of batches that records above a
+    gap wait for the missing ones; call :meth:`finish` after the last batch.
     """
 
     def __init__(
@@ -186,60 +183,90 @@ class Consumer:
         initial_state: DataFrame | None = None,
         initial_positions: DataFrame | None = None,
         text_dir: str | None = None,
+        hold: int = 0,
     ):
         self.step = step
-        self.state_dir = state_dir
         self.output_dir = output_dir
         self.initial_state = initial_state
         self.initial_positions = initial_positions
         self.text_dir = text_dir
+        self.hold = hold
+        merges = {"state": highest_counts, "positions": latest_positions, "consumed": merged_ranges, "held": lambda rows: rows}
+        self.tables = VersionedTables(state_dir, merges)
 
-    def _previous(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame | None, DataFrame | None]:
-        v = folders.latest_version(spark, f"{self.state_dir}/positions", before=batch_id)
-        if v is None:
-            return self.initial_state, self.initial_positions
-        pos = folders.read_version(spark, f"{self.state_dir}/positions", v)
-        st = None
-        if folders.exists(spark, folders.version_path(f"{self.state_dir}/state", v)):
-            st = folders.read_version(spark, f"{self.state_dir}/state", v)
-        return st, pos
+    # Each batch has two versions: its own, and one for what it held, if the input ended there.
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state, positions = self._previous(spark, batch_id)
         batch = batch.persist()
         try:
-            if before := folders.completed_versions(spark, f"{self.state_dir}/consumed"):
-                paths = [folders.version_path(f"{self.state_dir}/consumed", v) for v in before if v < batch_id]
-                if paths and positions is not None:
-                    refuse_skipped(batch, positions, spark.read.parquet(*paths), self.initial_positions)
-            fresh = unseen_records(batch, positions)
-            out, next_state = self.step(fresh, state)
-            out_path = f"{self.output_dir}/batch_id={batch_id}"
-            out.write.mode("overwrite").parquet(out_path)
-            written = spark.read.parquet(out_path)
-            if self.text_dir is not None:
-                order = [c for c in ("topic", "partition", "offset", "pos") if c in written.columns]
-                # A range sort keeps the log in record order and splits a hot partition over many files.
-                written.orderBy(*order).select("line").write.mode("overwrite").text(
-                    f"{self.text_dir}/batch_id={batch_id}"
-                )
-            if next_state is not None:
-                folders.write_version(next_state(written), f"{self.state_dir}/state", batch_id)
-            folders.write_version(fresh.select(*RECORD_ID), f"{self.state_dir}/consumed", batch_id)
-            # Records below the position never raise it, so the raw batch gives the same positions.
-            folders.write_version(advance_positions(positions, batch), f"{self.state_dir}/positions", batch_id)
+            self._consume(batch.sparkSession, batch, batch_id, 2 * batch_id, batch_id)
         finally:
             batch.unpersist()
 
+    def finish(self, spark: SparkSession) -> None:
+        """Consume the records still held, as no more are to come; their output has the batch id -1 - (last batch)."""
+        last = self.tables.latest(spark)
+        if last is None or last % 2 or "held" not in self.tables.parts(spark, last):
+            return
+        self._consume(spark, None, last // 2, last + 1, -1 - last // 2)
+
+    def _consume(self, spark: SparkSession, batch: DataFrame | None, batch_id: int, version: int, written_as: int) -> None:
+        before = self.tables.latest(spark, before=version)
+        tables = self.tables.read(spark, before)
+        first = before is None
+        state = self.initial_state if first else tables.get("state")
+        positions = self.initial_positions if first else tables.get("positions")
+        if batch is not None and positions is not None and "consumed" in tables:
+            refuse_skipped(batch, positions, tables["consumed"], self.initial_positions)
+        changes = {}
+        if self.hold:
+            pool = tables.get("held")
+            if batch is not None:
+                new = batch.withColumn("arrived", F.lit(batch_id))
+                pool = new if pool is None else pool.unionByName(new)
+            others = [c for c in pool.columns if c != "arrived"]
+            pool = unseen_records(pool.groupBy(*others).agg(F.min("arrived").alias("arrived")), positions)
+            taken, changes["held"] = split_at_gaps(pool, positions, batch_id if batch is None else batch_id - self.hold)
+            fresh = taken
+        else:
+            taken, fresh = batch, unseen_records(batch, positions)
+
+        out, changed_state = self.step(fresh, state)
+        written = self._write(out, written_as)
+        if changed_state is not None:
+            changes["state"] = changed_state(written)
+            if first and state is not None:
+                changes["state"] = highest_counts(state.select(changes["state"].columns).unionByName(changes["state"]))
+        # Records below the position change neither ranges nor positions, so the raw batch does.
+        changes["consumed"] = offset_ranges(taken)
+        changes["positions"] = next_positions(taken)
+        if first and positions is not None:
+            changes["positions"] = latest_positions(positions.select(*PARTITION_KEY, "next_offset").unionByName(changes["positions"]))
+        self.tables.publish(spark, version, changes, whole=["held"])
+
+    def _write(self, out: DataFrame, batch_id: int) -> DataFrame:
+        path = f"{self.output_dir}/batch_id={batch_id}"
+        out.write.mode("overwrite").parquet(path)
+        written = out.sparkSession.read.schema(out.schema).parquet(path)
+        if self.text_dir is not None:
+            order = [c for c in ("topic", "partition", "offset", "pos") if c in written.columns]
+            # A range sort keeps the log in record order and splits a hot partition over many files.
+            written.orderBy(*order).select("line").write.mode("overwrite").text(f"{self.text_dir}/batch_id={batch_id}")
+        return written
+
     def run(self, records: DataFrame, run_id: int) -> None:
         """Consume a bounded set of records as batch ``run_id`` (ids must rise run to run)."""
         self(records, run_id)
 
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The last batch whose output, state and positions are complete."""
+        last = self.tables.latest(spark)
+        return None if last is None else last // 2
+
     def output(self, spark: SparkSession) -> DataFrame:
         """Everything written so far, with the batch id as a column."""
         return spark.read.parquet(self.output_dir)
 
     def positions(self, spark: SparkSession) -> DataFrame | None:
-        v = folders.latest_version(spark, f"{self.state_dir}/positions")
-        return None if v is None else folders.read_version(spark, f"{self.state_dir}/positions", v)
+        """The next offset to read of each partition; None before the first batch."""
+        return self.tables.read(spark, self.tables.latest(spark)).get("positions")

@@ -39,20 +39,21 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as its object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
 def completed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write finished, ascending."""
-    fs, p = _fs(spark, root)
+    fs, p = hadoop_fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
