@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import glob
 import os
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from records_fixture import record_rows, records_df
+from records_fixture import records_df
 from topictally.operators import lists
 from topictally.plans.goals import goal_name, start
 from topictally.sources.records import messages
@@ -85,6 +84,7 @@ def test_producer_goal_emits_receipts(spark):
     finally:
         q.stop()
     topic = spark.read.parquet(f"{run}/producer/topic")
+    assert dict(topic.dtypes)["key"] == dict(topic.dtypes)["value"] == "binary"
     receipts = spark.read.text(f"{run}/producer/receipts")
     # Stopping can cut the last batch between its two writes; a restart redoes
     # that batch, so compare the batches whose receipts were written.
@@ -94,30 +94,37 @@ def test_producer_goal_emits_receipts(spark):
     assert topic.select("offset").distinct().count() == topic.count()
 
 
-def test_push_lists_keeps_each_list_in_order(spark, tmp_path):
-    out_dir = str(tmp_path)
+def _pushed(folder):
+    return {"" if n == "empty" else bytes.fromhex(n).decode(): [eval(v) for v in open(os.path.join(folder, n))] for n in os.listdir(folder)}
 
-    class RecordingClient:
-        """Stands in for a key-value store client; writes each push to a file."""
 
-        def __init__(self):
-            self.f = open(os.path.join(out_dir, f"push-{os.getpid()}-{time.time_ns()}.txt"), "w")
+def test_push_lists_adds_each_entry_once_and_in_order(spark, tmp_path):
+    folder = str(tmp_path)
+
+    class FileLists:
+        """Stands in for a key-value store client: one file per list, one line per entry."""
+
+        def __init__(self, folder):
+            self.folder = folder
+
+        def _path(self, key):
+            return os.path.join(self.folder, key.encode().hex() or "empty")
+
+        def llen(self, key):
+            return len(open(self._path(key)).readlines()) if os.path.exists(self._path(key)) else 0
 
         def rpush(self, key, *values):
-            for v in values:
-                self.f.write(f"{key!r}\t{v!r}\n")
-
-        def close(self):
-            self.f.close()
-
-    entries = lists.append_entries(messages(records_df(spark)))
-    push_lists(entries, RecordingClient, chunk=3)
-    pushed = {}
-    for path in glob.glob(os.path.join(out_dir, "push-*.txt")):
-        for line in open(path):
-            k, v = line.rstrip("\n").split("\t")
-            pushed.setdefault(eval(k), []).append(eval(v))
+            with open(self._path(key), "a") as f:
+                f.writelines(f"{v!r}\n" for v in values)
+
+    entries = lists.append_entries(messages(records_df(spark))).persist()
     want = {}
     for r in entries.orderBy("list_key", "idx").collect():
         want.setdefault(r["list_key"], []).append(r["element"])
-    assert pushed == want
+    # A first try that got only part of the way, then the whole batch twice.
+    push_lists(entries.where("idx < 3"), lambda: FileLists(folder), chunk=2)
+    for _ in range(2):
+        push_lists(entries, lambda: FileLists(folder), chunk=3)
+        assert _pushed(folder) == want
+    with pytest.raises(Exception, match="can't be next"):
+        push_lists(entries.selectExpr("list_key", "idx + 1000 as idx", "element"), lambda: FileLists(folder))

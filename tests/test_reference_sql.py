@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from topictally.plans import batch, streams
+from topictally.plans import batch, streams, topics
 from topictally.plans import batch_sql as S
 
 BATCH_CASES = {
@@ -40,7 +40,10 @@ BATCH_CASES = {
     "group_restarts": (batch.group_restarts, S.GROUP_RESTARTS_SQL),
     "consumer_progress_hourly": (batch.consumer_progress_hourly, S.HOURLY_CONSUMER_PROGRESS_SQL),
     "uncommitted_partitions": (batch.uncommitted_partitions, S.UNCOMMITTED_PARTITIONS_SQL),
-    "replay_from_time": (batch.replay_from_time, S.REPLAY_FROM_TIME_SQL),
+    "migrate_topic": (topics.migrate_topic, S.MOVED_POSITIONS_SQL),
+    "counter_disagreements": (topics.counter_disagreements, S.COUNTER_DISAGREEMENTS_SQL),
+    "late_window_corrections": (topics.late_window_corrections, S.LATE_WINDOW_CORRECTIONS_SQL),
+    "replay_from_time": (streams.replay_from_time, S.REPLAY_FROM_TIME_SQL),
     "resume_message_counter": (batch.resume_message_counter, S.RESUMED_MESSAGE_COUNTS_SQL),
     "merge_message_totals": (batch.merge_message_totals, S.MERGED_MESSAGE_TOTALS_SQL),
     "snapshot_check": (batch.snapshot_check, S.SNAPSHOT_MISMATCHES_SQL),

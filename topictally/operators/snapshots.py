@@ -1,4 +1,4 @@
-"""Saved consumer state: resume a counter from its snapshot, merge totals, check a snapshot.
+"""Saved consumer state: resume a counter from its snapshot, rebuild or check a snapshot.
 
 A counter snapshot holds, per (group, topic, partition, word), the count of
 records below ``through_offset`` carrying that message. Records at or past that
@@ -38,16 +38,6 @@ def resume_counter(msgs: DataFrame, snapshot: DataFrame) -> DataFrame:
     return counted.select(*PARTITION_KEY, "offset", "word", "cnt", count_line("word", "cnt").alias("line"))
 
 
-def merge_totals(msgs: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Per word: saved count (all snapshot partitions), records added past the snapshot, new total."""
-    new = past_position(msgs, snapshot_positions(snapshot))
-    added = new.groupBy(F.col("value").alias("word")).agg(F.count(F.lit(1)).alias("added"))
-    saved = snapshot.groupBy("word").agg(F.sum("cnt").alias("saved"))
-    j = saved.join(added, "word", "full")
-    s, a = F.coalesce("saved", F.lit(0)), F.coalesce("added", F.lit(0))
-    return j.select("word", s.alias("saved"), a.alias("added"), (s + a).alias("cnt"))
-
-
 def rebuild_snapshot(msgs: DataFrame, positions: DataFrame) -> DataFrame:
     """A counter snapshot recounted from the records below each committed position.
 

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictally.functions.text import count_line, decode_utf8, receipt_line
-from topictally.functions.time import epoch_millis, hour_start, utc_timestamp
+from topictally.functions.time import epoch_millis, hour_start
 from topictally.operators import commits as C
 from topictally.operators import counts, delays, lists, quality, sketches, snapshots, word_report
 from topictally.operators.tokens import normalized_tokens as _normalized_tokens
 from topictally.operators.tokens import split_words as _split_words
-from topictally.operators.partitions import join_partitions
 from topictally.sources.records import RECORD_ID, decode, distinct_records, messages, read_records, read_table
-from topictally.streaming.folders import kept, kept_lines
+from topictally.streaming.folders import kept, kept_lines, new_run_folder
+from topictally.streaming.jobs import write_preview
+from topictally.streaming.upserts import add_to_totals, admit_records, record_tables, totals_tables
 
 WORDS = "words"
 
@@ -61,8 +62,13 @@ def batch_word_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def batch_preview(spark: SparkSession, d: str) -> DataFrame:
-    """Per 5 s window, the ten most frequent space-split tokens as '(word,cnt)' lines."""
-    return counts.preview_lines(batch_word_counts(spark, d), 10)
+    """Per 5 s window, the ten most frequent space-split tokens as '(word,cnt)' lines.
+
+    They are also printed as text, each window's lines under a header with its time.
+    """
+    lines = kept(counts.preview_lines(batch_word_counts(spark, d), 10), "preview-lines")
+    write_preview(lines, new_run_folder(spark, "preview"))
+    return lines
 
 
 def cumulative_window_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -229,17 +235,6 @@ def processing_delay_hourly(spark: SparkSession, d: str) -> DataFrame:
     return delays.hourly_delays(delays.taken_records(recs, read_table(spark, d, "trigger_offsets")))
 
 
-def replay_from_time(spark: SparkSession, d: str, start: str = "2026-03-05T00:00:00Z") -> DataFrame:
-    """Records from the first offset of each partition stamped at or after ``start``."""
-    recs = _distinct(spark, d, "value", "timestamp")
-    t = utc_timestamp(start)
-    starts = recs.where(F.col("timestamp") >= t).groupBy("topic", "partition").agg(
-        F.min("offset").alias("start_offset")
-    )
-    j = join_partitions(recs, starts, "inner").where(F.col("offset") >= F.col("start_offset"))
-    return j.select(*RECORD_ID, decode_utf8("value").alias("value"), "timestamp")
-
-
 # Saved state
 
 
@@ -258,9 +253,18 @@ def rebuild_counter_state(spark: SparkSession, d: str) -> DataFrame:
     return kept(snapshots.rebuild_snapshot(_msgs(spark, d, WORDS), latest), "counter-state")
 
 
-def merge_message_totals(spark: SparkSession, d: str) -> DataFrame:
-    """Saved totals plus records past the saved position, per word."""
-    return snapshots.merge_totals(_msgs(spark, d, WORDS), _snapshot(spark, d))
+def merge_message_totals(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Saved totals plus records past the saved position, per word, updated in place.
+
+    ``root`` is the folder of the totals and their positions. The first run starts them
+    from the tally group's snapshot; later ones count only records that came since.
+    """
+    tables = totals_tables(root or new_run_folder(spark, "message-totals"))
+    if tables.latest(spark) is None:
+        snapshot = _snapshot(spark, d)
+        positions = snapshot.groupBy("topic", "partition").agg(F.max("through_offset").alias("next_offset"))
+        tables.publish(spark, 0, {"totals": snapshot.groupBy("word").agg(F.sum("cnt").alias("cnt")), "positions": positions})
+    return add_to_totals(read_records(spark, d).where(F.col("topic") == WORDS), tables)
 
 
 def snapshot_check(spark: SparkSession, d: str) -> DataFrame:
@@ -280,9 +284,10 @@ def resume_list_sink(spark: SparkSession, d: str) -> DataFrame:
 # Data quality
 
 
-def dedupe_records(spark: SparkSession, d: str) -> DataFrame:
-    """One row per record identity, bytes unchanged."""
-    return kept(_distinct(spark, d, "key", "value", "timestamp"), "records")
+def dedupe_records(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """One row per record identity, bytes unchanged, in a table below ``root`` that later runs add new records to."""
+    tables = record_tables(root or new_run_folder(spark, "records"))
+    return admit_records(read_records(spark, d).select(*RECORD_ID, "key", "value", "timestamp"), tables)
 
 
 def quarantine_bad_records(spark: SparkSession, d: str) -> DataFrame:
@@ -395,11 +400,14 @@ def generate_words(spark: SparkSession, d: str, seed: int = 42) -> DataFrame:
 
 
 def word_producer(spark: SparkSession, d: str, seed: int = 42) -> DataFrame:
-    """Producer records for topic words_out, one per topic table row, with receipt lines."""
+    """Producer records for topic words_out, one per topic table row, with receipt lines.
+
+    The topic table has key and value as UTF-8 bytes; they are read back as text.
+    """
     from topictally.operators.generate import produce_words, vocabulary_words
 
     n = read_records(spark, d).count()
     out = produce_words(spark, n, vocabulary_words(read_table(spark, d, "vocabulary")), seed)
-    return kept_lines(out, "produced-words", line="receipt").select(
-        "topic", "partition", "offset", "key", "value", "timestamp", "receipt"
-    )
+    as_text = ["topic", "partition", "offset", "key", "value", "timestamp", "receipt"]
+    sent = kept_lines(out.withColumns({c: F.col(c).cast("binary") for c in ("key", "value")}), "produced-words", line="receipt")
+    return sent.withColumns({c: F.col(c).cast("string") for c in ("key", "value")}).select(as_text)

@@ -440,3 +440,28 @@ LEFT JOIN (
 WHERE r.topic = 'words'
 GROUP BY r.topic, r.partition, r."offset", r.word, r.cnt
 """
+
+MOVED_POSITIONS_SQL = PRELUDE + """
+SELECT p.group_id, p.topic, p.partition, p.committed_offset AS old_position,
+       count(r."offset") FILTER (WHERE r."offset" < p.committed_offset) AS new_position,
+       count(r."offset") FILTER (WHERE r."offset" >= p.committed_offset) AS remaining
+FROM pos p LEFT JOIN rec r USING (topic, partition) GROUP BY ALL
+"""
+
+COUNTER_DISAGREEMENTS_SQL = PRELUDE + """
+SELECT word, (count(*) FILTER (WHERE kind = 1)) AS messages, (count(*) FILTER (WHERE kind = 2)) AS split_tokens,
+       (count(*) FILTER (WHERE kind = 3)) AS normalized_tokens
+FROM (SELECT v AS word, 1 AS kind FROM msg WHERE topic = 'words' UNION ALL SELECT word, 2 FROM sp WHERE topic = 'words'
+      UNION ALL SELECT word, 3 FROM nt WHERE topic = 'words')
+GROUP BY word HAVING NOT (messages = split_tokens AND split_tokens = normalized_tokens)
+"""
+
+LATE_WINDOW_CORRECTIONS_SQL = PRELUDE + f"""
+, seen AS (SELECT topic, partition, "offset", max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM rec),
+judged AS (SELECT {_floor_ts('sp.ts', 5_000_000)} AS window_start, word, newest,
+                  coalesce(window_start + INTERVAL 15 SECOND <= newest, false) AS dropped
+           FROM sp JOIN seen USING (topic, partition, "offset"))
+SELECT window_start, word, count(*) FILTER (WHERE NOT dropped) AS counted, count(*) FILTER (WHERE dropped) AS missed, count(*) AS cnt
+FROM judged GROUP BY ALL HAVING missed > 0
+"""

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topictally.functions.text import receipt_line
 from topictally.functions.time import epoch_millis
+from topictally.operators.counts import preview_lines
 from topictally.operators.generate import vocabulary_words
 from topictally.sources.records import read_table, table_path
 from topictally.streaming import consumers as K
@@ -80,7 +81,7 @@ class _BatcherSink(K.Consumer):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         super().__call__(batch, batch_id)
         counts = batch.sparkSession.read.parquet(f"{self.output_dir}/batch_id={batch_id}")
-        jobs.write_preview(counts, f"{self.text_dir}/batch_id={batch_id}")
+        jobs.write_preview(preview_lines(counts), f"{self.text_dir}/batch_id={batch_id}")
 
 
 def start(

@@ -10,21 +10,27 @@ end.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
+from collections.abc import Collection
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictally.functions.time import utc_timestamp
 from topictally.operators.commits import positions
+from topictally.operators.counts import preview_lines
 from topictally.operators.generate import vocabulary_words
 from topictally.operators.partitions import join_partitions
 from topictally.operators.tokens import normalized_tokens
 from topictally.sources.records import WIRE_SCHEMA, decode, distinct_records, read_records, read_table, table_path
 from topictally.streaming import consumers as K
 from topictally.streaming import folders, jobs
-from topictally.streaming.sources import emitted_records, topic_stream
+from topictally.streaming.fanout import Fanout
+from topictally.streaming.sources import topic_stream
 from topictally.streaming.sources import paced_word_stream as _paced
+from topictally.streaming.versions import VersionedTables
 
 WORDS = "words"
 
@@ -34,9 +40,11 @@ def _records_path(d: str) -> str:
 
 
 def _consume(
-    spark: SparkSession, d: str, name: str, step, topics=None, text: bool = False, source: DataFrame | None = None, **seed
+    spark: SparkSession, d: str, name: str, step, topics=None, text: bool = False, source: DataFrame | None = None,
+    run_dir: str | None = None, **seed,
 ) -> tuple[K.Consumer, str]:
-    run = folders.new_run_folder(spark, name)
+    """Run a consumer to the end of its input; with the ``run_dir`` of an earlier run it goes on where that one stopped."""
+    run = run_dir or folders.new_run_folder(spark, name)
     c = K.Consumer(step, f"{run}/state", f"{run}/out", text_dir=f"{run}/lines" if text else None, **seed)
     records = topic_stream(spark, _records_path(d), topics) if source is None else source
     jobs.await_done(jobs.run_consumer(records, c, f"{run}/checkpoint"))
@@ -63,22 +71,59 @@ def batch_word_count_consumer(spark: SparkSession, d: str) -> DataFrame:
     c, run = _consume(spark, d, "batch_word_count_consumer", K.window_count_step)
     parts = c.output(spark)
     totals = parts.groupBy("window_start", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    jobs.write_preview(totals, f"{run}/preview")
+    jobs.write_preview(preview_lines(totals), f"{run}/preview")
     return totals
 
 
-def broker_word_count_consumer(spark: SparkSession, d: str, source: DataFrame | None = None) -> DataFrame:
+def group_starts(spark: SparkSession, d: str, group: str) -> DataFrame:
+    """Where a consumer group goes on, by its latest commits: topic, partition, next_offset."""
+    saved = positions(read_table(spark, d, "consumer_commits"), group)
+    return saved.select("topic", "partition", F.col("committed_offset").alias("next_offset"))
+
+
+def broker_word_count_consumer(
+    spark: SparkSession, d: str, source: DataFrame | None = None, run_dir: str | None = None
+) -> DataFrame:
     """The batcher group resumed at its committed positions: space-split token counts per 5 s window.
 
-    ``source`` is a stream of topic records, such as a broker subscription from
-    ``streaming.sources.broker_stream``; without one the topic table is read. Partitions
-    that the group never committed are read from their first record. The new positions
-    are written after each batch's counts.
+    ``source`` is a stream of topic records; without one the topic table is read. For a
+    broker, ``starting_offsets(group_starts(spark, d, "batcher"), partitions)`` tells
+    ``broker_stream`` where to start, so that earlier records aren't fetched. Partitions that
+    the group never committed are read from their first record. The new positions are
+    published after each batch's counts. Another run with the same ``run_dir`` reads only
+    what came since, and returns the counts of that.
     """
-    saved = positions(read_table(spark, d, "consumer_commits"), "batcher")
-    starts = saved.select("topic", "partition", F.col("committed_offset").alias("next_offset"))
-    c, _ = _consume(spark, d, "broker_word_count_consumer", K.window_count_step, source=source, initial_positions=starts)
-    return c.output(spark).groupBy("window_start", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    starts = group_starts(spark, d, "batcher")
+    run = run_dir or folders.new_run_folder(spark, "broker_word_count_consumer")
+    done = K.Consumer(K.window_count_step, f"{run}/state", f"{run}/out").last_batch(spark)
+    c, _ = _consume(spark, d, "", K.window_count_step, source=source, run_dir=run, initial_positions=starts)
+    new = c.output(spark).where(F.col("batch_id") > (-1 if done is None else done))
+    return new.groupBy("window_start", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
+def time_starts(records: DataFrame, start: str) -> DataFrame:
+    """Per partition, the first offset stamped at or after ``start``, or the partition's end without one."""
+    first = F.min(F.when(F.col("timestamp") >= utc_timestamp(start), F.col("offset")))
+    return records.groupBy("topic", "partition").agg(F.coalesce(first, F.max("offset") + 1).alias("next_offset"))
+
+
+def replay_from_time(spark: SparkSession, d: str, start: str = "2026-03-05T00:00:00Z", run_dir: str | None = None) -> DataFrame:
+    """Records from the first offset of each partition stamped at or after ``start``, read on as a stream.
+
+    Each topic's lowest start is pushed down to the scan, which skips the parts of the topic
+    table before it. Another run with the same ``run_dir`` goes on with what came since.
+    """
+    run = run_dir or folders.new_run_folder(spark, "replay_from_time")
+    begun = VersionedTables(f"{run}/starts", {"starts": None})
+    if begun.latest(spark) is None:
+        begun.publish(spark, 0, {"starts": time_starts(read_records(spark, d), start)})
+    starts = begun.read(spark, 0)["starts"]
+    lowest = starts.groupBy("topic").agg(F.min("next_offset").alias("low")).collect()  # one row per topic
+    known = F.col("topic").isin([r["topic"] for r in lowest])
+    wanted = reduce(Column.__or__, [(F.col("topic") == r["topic"]) & (F.col("offset") >= r["low"]) for r in lowest], ~known)
+    source = topic_stream(spark, _records_path(d)).where(wanted)
+    c, _ = _consume(spark, d, "", K.record_step, source=source, run_dir=run, initial_positions=starts)
+    return c.output(spark).select("topic", "partition", "offset", "value", "timestamp")
 
 
 def list_sink_consumer(spark: SparkSession, d: str) -> DataFrame:
@@ -90,26 +135,25 @@ def list_sink_consumer(spark: SparkSession, d: str) -> DataFrame:
     return stored.unionByName(c.output(spark).select("list_key", "idx", "element"))
 
 
-def consumer_fanout(spark: SparkSession, d: str) -> DataFrame:
-    """One read of topic words feeding three consumers, each with its own checkpoint and state.
+def consumer_fanout(spark: SparkSession, d: str, run_dir: str | None = None, stopped: Collection[str] = ()) -> DataFrame:
+    """One read of topic words feeding three consumers, each with its own positions and state.
 
     running = rows the running counter emitted, batch = sum of window counts,
-    list = entries appended.
+    list = entries appended. Consumers in ``stopped`` take no records in this run; without
+    them, a later run with the same ``run_dir`` first gives them what they missed.
     """
-    run = folders.new_run_folder(spark, "consumer_fanout")
-    source = topic_stream(spark, _records_path(d), [WORDS])
-    groups = {
-        "running": K.message_count_step,
-        "batch": K.window_count_step,
-        "list": K.list_append_step,
-    }
-    cons = {g: K.Consumer(step, f"{run}/{g}/state", f"{run}/{g}/out") for g, step in groups.items()}
-    qs = [jobs.run_consumer(source, c, f"{run}/{g}/checkpoint", name=None) for g, c in cons.items()]
-    jobs.await_done(*qs)
-    running = cons["running"].output(spark).agg(F.count(F.lit(1)).alias("cnt")).select(F.lit("running").alias("consumer"), "cnt")
-    batch = cons["batch"].output(spark).agg(F.sum("cnt").cast("bigint").alias("cnt")).select(F.lit("batch").alias("consumer"), "cnt")
-    lst = cons["list"].output(spark).agg(F.count(F.lit(1)).alias("cnt")).select(F.lit("list").alias("consumer"), "cnt")
-    return running.unionByName(batch).unionByName(lst)
+    run = run_dir or folders.new_run_folder(spark, "consumer_fanout")
+    steps = {"running": K.message_count_step, "batch": K.window_count_step, "list": K.list_append_step}
+    consumers = {name: K.Consumer(step, f"{run}/{name}/state", f"{run}/{name}/out") for name, step in steps.items()}
+    fanout = Fanout(consumers, f"{run}/backlog", stopped)
+    jobs.await_done(jobs.run_consumer(topic_stream(spark, _records_path(d), [WORDS]), fanout, f"{run}/checkpoint"))
+    counts = []
+    for name, c in consumers.items():
+        if name not in stopped:
+            fanout.catch_up(spark, name)
+            n = F.sum("cnt") if name == "batch" else F.count(F.lit(1))
+            counts.append(c.output(spark).agg(n.cast("bigint").alias("cnt")).select(F.lit(name).alias("consumer"), "cnt"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _totals_stream(spark: SparkSession, d: str, name: str, tokenize: str | None) -> DataFrame:
@@ -243,27 +287,49 @@ def daily_cumulative_token_totals(spark: SparkSession, d: str, first_day: str =
     return all_days.select(day.alias("day"), "topic", "word", "cnt")
 
 
-def paced_word_stream(spark: SparkSession, d: str, n: int = 1000, seed: int = 42, interval_ms: int = 100) -> DataFrame:
-    """The first ``n`` records of the endless paced word stream, written to a topic table.
+PRODUCED = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+
 
-    The stream runs until the topic table holds ``n`` records, then stops.
+def produce_until(spark: SparkSession, d: str, run: str, n: int, seed: int, interval_ms: int) -> DataFrame:
+    """Run the paced producer until the topic table in ``run`` has ``n`` records; its key and value are read back as text.
+
+    The checkpoint keeps the position, so another call goes on from it.
     """
-    run = folders.new_run_folder(spark, "paced_word_stream")
     words = vocabulary_words(read_table(spark, d, "vocabulary"))
-    s = _paced(spark, words, seed, interval_ms)
-    q = s.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint").trigger(
-        processingTime="0 seconds"
-    ).start(f"{run}/topic")
+    sent = _paced(spark, words, seed, interval_ms, until=n)
+    sent = sent.withColumns({c: F.col(c).cast("binary") for c in ("key", "value")})
+    q = sent.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint").start(f"{run}/topic")
+
+    def reached() -> int:
+        end = json.loads(q.lastProgress.json)["sources"][0]["endOffset"] if q.lastProgress else None
+        return end["next"] if end else 0
+
     try:
-        # The source's end offset is in seconds of its rate; the sink has all records before it.
-        while q.isActive and emitted_records(q.lastProgress, interval_ms) < n:
-            time.sleep(0.5)
+        while q.isActive and reached() < n:
+            time.sleep(0.2)
         if q.exception() is not None:
             raise q.exception()
+        q.processAllAvailable()
     finally:
         q.stop()
-    out = spark.read.schema("topic string, partition int, offset bigint, key string, value string, timestamp timestamp").parquet(f"{run}/topic")
-    return out.where(F.col("offset") < n)
+    topic = spark.read.schema(PRODUCED).parquet(f"{run}/topic")
+    return topic.withColumns({c: F.col(c).cast("string") for c in ("key", "value")})
+
+
+def paced_word_stream(spark: SparkSession, d: str, n: int = 1000, seed: int = 42, interval_ms: int = 100) -> DataFrame:
+    """The first ``n`` records of the endless paced word stream, written to a topic table."""
+    return produce_until(spark, d, folders.new_run_folder(spark, "paced_word_stream"), n, seed, interval_ms)
+
+
+def producer_pace_change(
+    spark: SparkSession, d: str, first: int = 40, n: int = 50, intervals: tuple[int, int] = (300, 1500), seed: int = 42
+) -> DataFrame:
+    """The first ``n`` records of a producer that is stopped after ``first`` and restarted with another interval."""
+    run = folders.new_run_folder(spark, "producer_pace_change")
+    produce_until(spark, d, run, first, seed, intervals[0])
+    sent = produce_until(spark, d, run, n, seed, intervals[1])
+    pace = F.when(F.col("offset") < first, intervals[0]).otherwise(intervals[1]).cast("bigint")
+    return sent.select("offset", "key", "value", "timestamp", pace.alias("interval_ms"))
 
 
 def trigger_word_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -313,12 +379,8 @@ def resume_list_sink(spark: SparkSession, d: str) -> DataFrame:
 
     Returns the appended entries only; the new positions are the consumer's.
     """
-    from topictally.operators.commits import positions as committed
-
     stored = read_table(spark, d, "list_snapshot")
-    pos = committed(read_table(spark, d, "consumer_commits"), "lister").select(
-        "topic", "partition", F.col("committed_offset").alias("next_offset")
-    )
+    pos = group_starts(spark, d, "lister")
     c, _ = _consume(
         spark, d, "resume_list_sink", K.list_append_step, [WORDS],
         initial_state=K.stored_list_lengths(stored), initial_positions=pos,

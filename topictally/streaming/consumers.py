@@ -24,7 +24,7 @@ them, so files that arrive out of order are consumed in order.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,6 +161,11 @@ def window_count_step(records: DataFrame, saved: DataFrame | None, seconds: int
     return counts.window_counts(t, seconds), None
 
 
+def record_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
+    """The new records themselves, value decoded (no state kept)."""
+    return records.select(*RECORD_ID, decode_utf8("value").alias("value"), "timestamp"), None
+
+
 def stored_list_lengths(stored: DataFrame) -> DataFrame:
     """Initial list state from a list store: next index (largest idx + 1) per list."""
     return stored.groupBy("list_key").agg((F.max("idx") + 1).alias("cnt"))
@@ -191,7 +196,7 @@ class Consumer:
         self.initial_positions = initial_positions
         self.text_dir = text_dir
         self.hold = hold
-        merges = {"state": highest_counts, "positions": latest_positions, "consumed": merged_ranges, "held": lambda rows: rows}
+        merges = {"state": highest_counts, "positions": latest_positions, "consumed": merged_ranges, "held": None}
         self.tables = VersionedTables(state_dir, merges)
 
     # Each batch has two versions: its own, and one for what it held, if the input ended there.

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topictally.functions.text import decode_utf8, pair_line
+from topictally.functions.text import decode_utf8
 from topictally.functions.time import epoch_millis, utc_date
-from topictally.operators import counts
 from topictally.operators.tokens import normalized_tokens, split_words
 from topictally.sources.records import RECORD_ID
 from topictally.streaming.consumers import decoded_messages
@@ -122,27 +121,17 @@ def copy_decoded(stream: DataFrame, output_dir: str, checkpoint: str, extra: dic
     return d.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(**trigger).start(output_dir)
 
 
-def preview_text(window_counts: DataFrame, k: int = 10) -> DataFrame:
-    """Printable preview rows: per window a 'Time: <ms> ms' header, then its top k '(word,cnt)' lines.
-
-    Columns window_start, rank (0 for the header), text.
-    """
-    top = counts.top_k(window_counts, ["window_start"], k)
-    lines = top.select("window_start", "rank", pair_line("word", "cnt").alias("text"))
-    headers = window_counts.select("window_start").distinct().select(
-        "window_start",
-        F.lit(0).alias("rank"),
-        F.concat(F.lit("Time: "), epoch_millis("window_start").cast("string"), F.lit(" ms")).alias("text"),
-    )
+def preview_text(lines: DataFrame) -> DataFrame:
+    """Printable rows of preview lines (window_start, rank, line): before each window's lines a 'Time: <ms> ms' header of rank 0."""
+    time = F.concat(F.lit("Time: "), epoch_millis("window_start").cast("string"), F.lit(" ms"))
+    headers = lines.where("rank = 1").select("window_start", F.lit(0).alias("rank"), time.alias("line"))
     return headers.unionByName(lines)
 
 
-def write_preview(window_counts: DataFrame, text_dir: str, k: int = 10) -> None:
-    """Write the preview as text, each window's header followed by its lines in rank order."""
-    p = preview_text(window_counts, k)
-    p.repartition("window_start").sortWithinPartitions("window_start", "rank").select("text").write.mode(
-        "overwrite"
-    ).text(text_dir)
+def write_preview(lines: DataFrame, text_dir: str) -> None:
+    """Write preview lines as text in the order of their windows, each window's lines under its header."""
+    p = preview_text(lines).orderBy("window_start", "rank")
+    p.select("line").write.mode("overwrite").text(text_dir)
 
 
 def trigger_counts_sink(output_dir: str):

@@ -3,10 +3,13 @@
 Neither service runs here; both writers take their connection as an argument.
 The broker writer uses Spark's Kafka sink (the connector must be on the
 classpath). The list writer calls a client made by ``client_factory`` on the
-executors, so any client with an ``rpush(key, *values)`` method (and optionally
-``pipeline()``) fits, such as a Redis client.
+executors, so any client with the methods ``llen(key)`` and ``rpush(key, *values)`` fits,
+such as a Redis client.
 
-Both are at-least-once: a retried task or batch pushes its entries again.
+The broker writer is at-least-once. The list writer adds each entry once: an entry's
+index says how long its list must be before it, so entries that a failed try already
+pushed are skipped. No one else may append to the lists meanwhile, which rules out
+speculative tasks.
 """
 
 from __future__ import annotations
@@ -45,38 +48,36 @@ def write_broker_topic(records: DataFrame, servers: str, topic: str) -> None:
 
 def _push_partition(rows: Iterable, client_factory: Callable, chunk: int) -> None:
     client = client_factory()
-    pipe = client.pipeline() if hasattr(client, "pipeline") else client
-    key, values, pending = None, [], 0
+    key, length, values = None, 0, []
 
-    def flush_key():
-        nonlocal pending
+    def flush() -> None:
+        nonlocal length
         if values:
-            pipe.rpush(key, *values)
-            pending += 1
+            client.rpush(key, *values)
+            length += len(values)
             values.clear()
 
     for r in rows:
         if r["list_key"] != key:
-            flush_key()
-            key = r["list_key"]
-        values.append(r["element"])
+            flush()
+            key, length = r["list_key"], client.llen(r["list_key"])
+        if r["idx"] > length + len(values):
+            raise ValueError(f"list {key!r} has {length + len(values)} entries, so entry {r['idx']} can't be next")
+        if r["idx"] == length + len(values):
+            values.append(r["element"])
         if len(values) >= chunk:
-            flush_key()
-        if pending >= chunk and pipe is not client:
-            pipe.execute()
-            pending = 0
-    flush_key()
-    if pipe is not client:
-        pipe.execute()
+            flush()
+    flush()
     if hasattr(client, "close"):
         client.close()
 
 
 def push_lists(entries: DataFrame, client_factory: Callable, chunk: int = 500) -> None:
-    """Append list entries (list_key, idx, element) to the store, each list in idx order.
+    """Append list entries (list_key, idx, element) to the store, each list in idx order and each entry once.
 
     All entries of a list go to one task, sorted by idx, so a list's pushes
-    arrive in order; different lists are pushed in parallel.
+    arrive in order; different lists are pushed in parallel. Raises an error if a list
+    in the store is shorter than the index of its next entry.
     """
     ordered = entries.repartition("list_key").sortWithinPartitions("list_key", "idx")
-    ordered.select("list_key", "element").foreachPartition(lambda rows: _push_partition(rows, client_factory, chunk))
+    ordered.select("list_key", "idx", "element").foreachPartition(lambda rows: _push_partition(rows, client_factory, chunk))

@@ -8,11 +8,18 @@ columns through Spark's Kafka source.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictally.operators.generate import Vocabulary, draw_words
 from topictally.sources.records import WIRE_SCHEMA
+from topictally.streaming.pace import paced_rows
+
+#: The broker source's name for a partition's first record.
+EARLIEST = -2
 
 
 def _as_listable(spark: SparkSession, path: str) -> str:
@@ -50,7 +57,11 @@ def topic_stream(
 
 
 def broker_stream(spark: SparkSession, servers: str, topics: list[str], starting: str = "earliest") -> DataFrame:
-    """Records of broker topics, in the record schema (needs the Kafka connector on the classpath)."""
+    """Records of broker topics, in the record schema (needs the Kafka connector on the classpath).
+
+    ``starting`` is 'earliest', 'latest' or what :func:`starting_offsets` gives. It holds
+    for the first start only; later ones go on from the query's checkpoint.
+    """
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -61,36 +72,32 @@ def broker_stream(spark: SparkSession, servers: str, topics: list[str], starting
     return raw.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
-def _per_second(interval_ms: int) -> int:
-    if interval_ms < 1 or 1000 % interval_ms:
-        raise ValueError(f"the interval must divide a second, found {interval_ms} ms")
-    return 1000 // interval_ms
+def starting_offsets(positions: DataFrame, partitions: Mapping[str, int]) -> str:
+    """Where a broker subscription starts, as its ``startingOffsets``: the group's position on each partition.
 
-
-def emitted_records(progress: dict | None, interval_ms: int) -> int:
-    """Records that a query over :func:`paced_word_stream` has written, by its last progress."""
-    end = progress["sources"][0]["endOffset"] if progress else None
-    return int(end or 0) * _per_second(interval_ms)
+    ``positions`` has (topic, partition, next_offset), at most one row per partition.
+    ``partitions`` names the topics to read and how many partitions each has now; those
+    without a position are read from their first record. Pass the result to
+    :func:`broker_stream`, which then fetches no record below a position.
+    """
+    starts = {topic: {str(p): EARLIEST for p in range(n)} for topic, n in partitions.items()}
+    for r in positions.where(F.col("topic").isin(list(partitions))).collect():  # one row per partition
+        starts[r["topic"]][str(r["partition"])] = r["next_offset"]
+    return json.dumps(starts)
 
 
 def paced_word_stream(
-    spark: SparkSession, vocabulary: Vocabulary, seed: int = 42, interval_ms: int = 100, topic: str = "words_out"
+    spark: SparkSession, vocabulary: Vocabulary, seed: int = 42, interval_ms: int = 100, topic: str = "words_out", until: int | None = None
 ) -> DataFrame:
     """An endless stream of keyed word records, one per ``interval_ms``.
 
-    Record numbers come from the ``rate`` source. They follow the clock from the first
-    start, which the checkpoint keeps: after a stop the stream goes on at the present time,
-    having made up for the pause, and never reuses an offset. Key and value depend only on
-    (seed, offset), so a fresh start with the same seed repeats them. Columns: topic,
-    partition, offset, key, value, timestamp.
+    The checkpoint keeps the next offset: after a stop the stream goes on with it at the
+    present time, also at another interval, and never reuses an offset. With ``until`` the
+    stream falls silent before that offset. Key and value depend only on (seed, offset), so
+    a fresh start with the same seed repeats them. Columns: topic, partition, offset, key,
+    value, timestamp.
     """
-    rate = (
-        spark.readStream.format("rate")
-        .option("rowsPerSecond", str(_per_second(interval_ms)))
-        .option("numPartitions", "1")
-        .load()
-    )
-    drawn = draw_words(rate.select(F.col("value").alias("seq"), "timestamp"), vocabulary, seed)
+    drawn = draw_words(paced_rows(spark, interval_ms, until), vocabulary, seed)
     return drawn.select(
         F.lit(topic).alias("topic"),
         F.lit(0).alias("partition"),

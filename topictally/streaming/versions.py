@@ -3,7 +3,8 @@
 Each version writes only the rows it changes, as a new part of their table, and then a
 small pointer file that lists the parts of all tables. Readers follow the newest pointer,
 so after a crash between two writes they still find the tables of the version before,
-which fit each other. A table of many parts is merged into one now and then.
+which fit each other. A table of many parts is merged into one now and then, unless its
+rows never change.
 
 Parts that a merge replaced are removed one version later, when no retry needs them any
 more, and only if this object wrote them.
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topictally.streaming.folders import hadoop_fs
 
-#: Rows of all parts of a table -> the table's current rows, in the same columns.
-Merge = Callable[[DataFrame], DataFrame]
+#: Rows of all parts of a table -> the table's current rows, in the same columns; None: the rows as they are.
+Merge = Callable[[DataFrame], DataFrame] | None
 
 
 class VersionedTables:
@@ -50,7 +51,8 @@ class VersionedTables:
         return json.loads(spark.read.text(f"{self.root}/published/{version}", wholetext=True).first()[0])
 
     def _rows(self, spark: SparkSession, name: str, parts: list[str]) -> DataFrame:
-        return self.merges[name](spark.read.parquet(*[f"{self.root}/{p}" for p in parts]))
+        rows, merge = spark.read.parquet(*[f"{self.root}/{p}" for p in parts]), self.merges[name]
+        return rows if merge is None else merge(rows)
 
     def read(self, spark: SparkSession, version: int | None) -> dict[str, DataFrame]:
         """The current rows of every table that the version has."""
@@ -73,7 +75,7 @@ class VersionedTables:
         for name, rows in changes.items():
             before = tables.get(name, [])
             parts = [*([] if name in whole else before), self._write(rows, name, version)]
-            if len(parts) > self.most_parts:
+            if len(parts) > self.most_parts and self.merges[name] is not None:
                 parts = [self._write(self._rows(spark, name, parts), name, version)]
             replaced += [p for p in before if p not in parts]
             tables[name] = parts
