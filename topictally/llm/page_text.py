@@ -12,7 +12,10 @@ from topictally.llm.tables import map_slices, smallest_digests
 
 
 def learn_pages(pages: DataFrame, sample: int = 400, most_chars: int = 200_000) -> TreeField:
-    """Fit the model on at most ``sample`` pages that mark their article and have up to ``most_chars`` characters."""
+    """Fit the model on at most ``sample`` pages that mark their article and have up to ``most_chars`` characters.
+
+    It starts from weights learned before, which stay as they are if no page marks its article.
+    """
     marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") <= most_chars))
     rows = smallest_digests(marked.select("html", F.xxhash64("html").alias("digest")), sample).collect()
     return fit_tree_field([parse(r["html"]) for r in rows])

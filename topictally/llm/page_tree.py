@@ -25,9 +25,10 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements and words of class, id or role that name what isn't the article.
 ASIDE_TAGS = frozenset("nav footer header aside form menu dialog button fieldset".split())
 ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies disqus"
-    " footer form header login masthead menu nav navbar navigation newsletter notice pager pagination popup promo related"
-    " respond search share sharing sidebar signup social sponsored subscribe toolbar widget alert complementary".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs cmt comment comments complementary contentinfo"
+    " cookie cookies discussion disqus feedback footer form header login masthead menu nav navbar navigation newsletter notice"
+    " pager pagination popup promo related remarks replies reply respond search share sharing sidebar signup social sponsored"
+    " subscribe toolbar widget".split()
 )
 #: Elements and words that name the article.
 MAIN_TAGS = frozenset("article main".split())
@@ -43,6 +44,8 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+#: A tag that the page breaks off in, as looked for after its last ">".
+_BROKEN_TAG = re.compile(r"<[a-z/!?]", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 #: Words of names. What follows "has" or "no", as in "has-sidebar", tells of the surroundings and not of the element.
 _WORD = re.compile(r"\b(?:has|no|with|without)[-_][\w-]*|([a-z]+)")
@@ -50,7 +53,7 @@ _WORD = re.compile(r"\b(?:has|no|with|without)[-_][\w-]*|([a-z]+)")
 
 @dataclass
 class Page:
-    """Blocks in page order: parent, depth, tag, names, link text length, whether it is an aside; and runs of text by block."""
+    """Blocks in page order: parent, depth, tag, names, link text length, whether it is an aside and in the article; and runs of text by block."""
 
     parents: list[int] = field(default_factory=lambda: [-1])
     depths: list[int] = field(default_factory=lambda: [0])
@@ -58,6 +61,7 @@ class Page:
     names: list[frozenset[str]] = field(default_factory=lambda: [frozenset()])
     links: list[int] = field(default_factory=lambda: [0])
     asides: list[bool] = field(default_factory=lambda: [False])
+    article: list[bool] = field(default_factory=lambda: [False])
     runs: list[tuple[int, str]] = field(default_factory=list)
 
 
@@ -97,12 +101,41 @@ def _find_asides(page: Page) -> list[bool]:
     return asides
 
 
+def _find_article(page: Page) -> list[bool]:
+    """Whether each block is within what the page marks as its article, or names so if it marks none.
+
+    Articles within a main element count for it if they have most of its text.
+    """
+    held = [0] * len(page.tags)
+    for block, words in page.runs:
+        held[block] += len(words)
+    for i in range(len(held) - 1, 0, -1):
+        held[page.parents[i]] += held[i]
+
+    def within(starts: list[bool]) -> tuple[list[bool], int]:
+        inside, size = [False] * len(starts), 0
+        for i in range(1, len(starts)):
+            outer = inside[page.parents[i]]
+            inside[i] = outer or starts[i] and not page.asides[i]
+            size += held[i] if inside[i] and not outer else 0
+        return inside, size
+
+    marked, size = within([t in MAIN_TAGS for t in page.tags])
+    if size:
+        articles, most = within([t == "article" for t in page.tags])
+        return articles if most > size / 2 else marked
+    return within([bool(n & MAIN_WORDS) for n in page.names])[0]
+
+
 def parse(source: str) -> Page:
     """Read a page; open elements end with their parents, stray end tags are ignored.
 
     The head needs no end: what may stand in it has no text or is hidden, and any other
-    text or element belongs to the body even if no tag says so.
+    text or element belongs to the body even if no tag says so. A tag that is never closed
+    takes the rest of the page with it, as in browsers.
     """
+    if broken := _BROKEN_TAG.search(source, source.rfind(">") + 1):
+        source = source[: broken.start()]
     page, stack, pieces = Page(), [0], []
     open_tags = ["html"]
     in_link = False
@@ -166,9 +199,14 @@ def parse(source: str) -> Page:
     text(source[at:])
     end_run()
     page.asides = _find_asides(page)
+    page.article = _find_article(page)
     return page
 
 
+#: Columns of the features that training changes: in a marked article, aside, named as the article, outside of the article.
+_MARKED, _ASIDE, _NAMED, _OUTSIDE = 1, 2, 3, 9
+
+
 class Forest:
     """The blocks of many pages as arrays, with the features that the model sees."""
 
@@ -185,13 +223,14 @@ class Forest:
                 length[o + block] += len(words)
                 sentence[o + block] += words[-1] in ".!?…\"”"
         linked = np.array([n for p in pages for n in p.links])
-        main = np.array([t in MAIN_TAGS for t in tags])
+        main = np.array([a for p in pages for a in p.article])
+        marks = np.repeat([any(t in MAIN_TAGS for t in p.tags) for p in pages], sizes)
+        has_article = np.repeat([any(p.article) for p in pages], sizes)
         self.aside = np.array([a for p in pages for a in p.asides])
         for rows in self.levels[1:]:
             self.aside[rows] |= self.aside[self.parents[rows]]
-            main[rows] |= main[self.parents[rows]]
         #: Whether the page itself marks the block as part of its article, outside of what is marked as something else.
-        self.marked = main & ~self.aside
+        self.marked = main & marks & ~self.aside
         self.features = np.column_stack(
             [
                 np.ones(len(tags)),
@@ -203,6 +242,7 @@ class Forest:
                 np.log1p(length) / 5,
                 np.minimum(linked / np.maximum(length, 1), 1),
                 sentence > 0,
+                has_article & ~main,
             ]
         ).astype(float)
 
@@ -232,6 +272,12 @@ class TreeField:
         return 1 / (1 + np.exp(np.clip(belief[:, 0] - belief[:, 1], -700, 700))), moved
 
 
+#: Learned from 400 web pages that mark their article. The weights are in the order of the features.
+LEARNED_BEFORE = TreeField(
+    np.array([-2.13, 2.2, -2.97, 2.28, 2.95, 3.06, 1.66, -1.4, 0.91, -3.62]), np.array([[0.16, -0.91], [-0.71, 1.6]])
+)
+
+
 def _with_asides_inside(page: Page) -> Page:
     """The page with its menus, adverts and the like moved into its article."""
     main = next((i for i, t in enumerate(page.tags) if t in MAIN_TAGS), 0)
@@ -250,30 +296,36 @@ def _with_asides_inside(page: Page) -> Page:
     return replace(page, parents=parents, depths=[depth(i) for i in range(len(parents))])
 
 
-def fit_tree_field(pages: list[Page], steps: int = 200) -> TreeField:
-    """Maximum likelihood on pages that mark their article.
+def fit_tree_field(pages: list[Page], prior: TreeField = LEARNED_BEFORE, steps: int = 200) -> TreeField:
+    """The likeliest weights on pages that mark their article, held near those of ``prior``, which no pages leave as they are.
 
-    Each page is also seen with its menus and adverts inside the article, and both forms
-    again with the article in a plain element that only has a telling name, so the model
-    learns to do with either.
+    Each page is also seen with its menus and adverts inside the article, and with nothing
+    that names them. All forms are seen again with the article in a plain element that
+    only has a telling name, so the model learns to do with either.
     """
     if not pages:
-        return TreeField(np.zeros(Forest([Page()]).features.shape[1]), np.zeros((2, 2)))
-    seen_as = [*pages, *map(_with_asides_inside, pages)]
+        return prior
+    nameless = len(pages) * 2
+    seen_as = [*pages, *map(_with_asides_inside, pages), *pages]
     forests = [Forest(seen_as), Forest(seen_as)]
     labels = forests[0].marked.astype(np.int64)
-    forests[1].features[:, 1] = 0
-    forests[1].features[:, 3] = [t in MAIN_TAGS for p in seen_as for t in p.tags]
+    forests[1].features[:, _MARKED] = 0
+    forests[1].features[:, _NAMED] = [t in MAIN_TAGS for p in seen_as for t in p.tags]
+    for forest in forests:
+        rows = slice(forest.offsets[nameless], None)
+        forest.features[rows, _ASIDE] *= 1 - forest.features[rows, _OUTSIDE]  # only those in the article keep their names
     child = np.flatnonzero(forests[0].parents >= 0)
     seen = np.bincount(labels[forests[0].parents[child]] * 2 + labels[child], minlength=4)
-    width = forests[0].features.shape[1]
+    start = np.r_[prior.weights, prior.pairs.ravel()]
+    width = len(prior.weights)
 
-    def gradient(value: np.ndarray) -> np.ndarray:
+    def gradient(change: np.ndarray) -> np.ndarray:
+        value = start + change
         field, total = TreeField(value[:width], value[width:].reshape(2, 2)), 0.0
         for forest in forests:
             content, moved = field.marginals(forest)
             total = total + np.r_[(labels - content) @ forest.features, seen - moved.ravel()]
         return total / (2 * len(labels))
 
-    value = ascend(width + 4, gradient, steps, ridge=1e-4)
+    value = start + ascend(len(start), gradient, steps, ridge=1e-4)
     return TreeField(value[:width], value[width:].reshape(2, 2))
