@@ -278,6 +278,7 @@ def keep_one_of_each(documents: DataFrame, like: Similarity = Similarity()) -> D
     Rows count by themselves, so ids may repeat or be null; a row with an id goes before
     those without. Texts without words all stay.
     """
-    numbered = _number_rows(documents)
-    dropped = _group(numbered, like).where("_row <> first._row").select("_row")
-    return numbered.join(dropped, "_row", "left_anti").select(documents.columns)
+    numbered = _number_rows(documents.select(F.struct("*").alias("given")))
+    texts = numbered.select("_row", "given.doc_id", "given.text")
+    dropped = _group(texts, like).where("_row <> first._row").select("_row")
+    return numbered.join(dropped, "_row", "left_anti").select("given.*")

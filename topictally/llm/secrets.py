@@ -37,9 +37,13 @@ ALLOWED = re.compile(
     r"|.*(example|sample|placeholder|xxxx|your[_-]).*",
     re.IGNORECASE | re.ASCII,
 )
-#: File paths and URL paths, and the words and numbers in them.
-_PATH = re.compile(r"/?([\w=+-]{1,19}/)+[\w=+-]{0,19}", re.ASCII)
-_PATH_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+#: The values of an assignment: a name before "=" is looked at by itself, "=" at the end belongs to a base64 string.
+_VALUE = re.compile(r"[^=]{15,}=*")
+#: Strings with separators like names and paths, and the words and numbers that names are made of.
+_JOINED = re.compile(r"[/_-]?(\w{1,19}[/_+-])+[\w+-]{0,19}", re.ASCII)
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+#: Mean length of the parts from which a string is a name: with separators, with digits but without separators, of letters.
+_JOINED_PARTS, _MIXED_PARTS, _LETTER_PARTS = 2.75, 4.0, 3.25
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,7 @@ class Entropy:
     """Window length, and bits per character from which a window of each character class is random."""
 
     window: int = 20
+    letters: float = 3.6
     digits: float = math.inf
     hexadecimal: float = 3.0
     alphanumeric: float = 3.6
@@ -54,9 +59,8 @@ class Entropy:
 
 
 def _threshold(letters: int, digits: int, beyond_hex: int, symbols: int, rule: Entropy) -> float:
-    """The window's class: words alone never count, as ordinary words can be long."""
     if not digits:
-        return math.inf
+        return math.inf if symbols else rule.letters
     if not letters:
         return rule.digits
     return rule.symbols if symbols else rule.alphanumeric if beyond_hex else rule.hexadecimal
@@ -90,16 +94,15 @@ def random_spans(text: str, rule: Entropy = Entropy()) -> list[tuple[int, int]]:
     return spans
 
 
-def _is_path(word: str) -> bool:
-    """Whether the string has slashes like a path and is made of words.
+def _is_name(word: str) -> bool:
+    """Whether the string is made of words and numbers, like a path, a title with hyphens or a program's name.
 
-    Base64 keys have slashes too, but upper case, lower case and digits take turns in them
-    after two characters on average; in paths, words and numbers have 2.75 or more.
+    In random keys, upper case, lower case and digits take turns after two characters on
+    average; words and numbers are longer. Letters of one case can't be told from a long word.
     """
-    if not _PATH.fullmatch(word):
-        return False
-    words = _PATH_WORD.findall(word)
-    return sum(map(len, words)) >= 2.75 * len(words)
+    parts = _NAME_PART.findall(word)
+    least = _JOINED_PARTS if _JOINED.fullmatch(word) else _LETTER_PARTS if word.isalpha() else _MIXED_PARTS
+    return sum(map(len, parts)) >= least * len(parts)
 
 
 def find_secrets(text: str, rule: Entropy = Entropy()) -> list[tuple[str, int, int]]:
@@ -109,10 +112,10 @@ def find_secrets(text: str, rule: Entropy = Entropy()) -> list[tuple[str, int, i
         found += [("access", m.start(), m.end()) for m in ACCESS_KEY.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", m.start(), m.end()) for m in HEXADECIMAL.finditer(text)]
     for m in _CANDIDATE.finditer(text):
-        word = m[0]
-        if word.isalpha() or ALLOWED.fullmatch(word) or _is_path(word):
-            continue
-        found += [("entropy", m.start() + a, m.start() + b) for a, b in random_spans(word, rule)]
+        for value in _VALUE.finditer(m[0]):
+            if not ALLOWED.fullmatch(value[0]) and not _is_name(value[0]):
+                start = m.start() + value.start()
+                found += [("entropy", start + a, start + b) for a, b in random_spans(value[0], rule)]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
