@@ -93,13 +93,7 @@ def test_batch_runs_resume_like_a_stream(spark):
     assert _sorted(c.output(spark), cols) == _sorted(want, cols)
 
 
-def test_running_totals_stream_matches_batch_totals(spark):
-    run = folders.new_run_folder(spark, "test-totals")
-    landing = f"{run}/landing"
-    for i, rows in enumerate(batches(record_rows(), 3)):
-        _stage(spark, landing, rows, i)
-    src = topic_stream(spark, landing, max_files_per_trigger=1, recursive=True)
-    jobs.await_done(jobs.running_totals(src, None, f"{run}/out", f"{run}/ckpt"))
-    got = jobs.latest_totals(spark, f"{run}/out")
+def test_running_totals_match_batch_totals(spark):
+    c, _ = _run_in_two_parts(spark, K.message_total_step)
     want = counts.message_totals(messages(records_df(spark)))
-    assert _sorted(got, ["topic", "word", "cnt"]) == _sorted(want, ["topic", "word", "cnt"])
+    assert _sorted(c.state(spark), ["topic", "word", "cnt"]) == _sorted(want, ["topic", "word", "cnt"])

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topictally.functions.time import utc_timestamp
+from topictally.functions.time import epoch_millis, utc_timestamp
 from topictally.operators.commits import positions
 from topictally.operators.counts import preview_lines
 from topictally.operators.generate import vocabulary_words
@@ -156,54 +156,35 @@ def consumer_fanout(spark: SparkSession, d: str, run_dir: str | None = None, sto
     return reduce(DataFrame.unionByName, counts)
 
 
-def _totals_stream(spark: SparkSession, d: str, name: str, tokenize: str | None) -> DataFrame:
-    run = folders.new_run_folder(spark, name)
-    q = jobs.running_totals(topic_stream(spark, _records_path(d)), tokenize, f"{run}/out", f"{run}/checkpoint")
-    jobs.await_done(q)
-    return jobs.latest_totals(spark, f"{run}/out").select("topic", "word", "cnt")
-
-
 def message_totals_stream(spark: SparkSession, d: str) -> DataFrame:
     """Records per (topic, whole message), kept up to date over the stream."""
-    return _totals_stream(spark, d, "message_totals_stream", None)
+    c, _ = _consume(spark, d, "message_totals_stream", K.message_total_step)
+    return c.state(spark).select("topic", "word", "cnt")
 
 
 def token_totals_stream(spark: SparkSession, d: str) -> DataFrame:
     """Normalized token totals per topic, kept up to date over the stream."""
-    return _totals_stream(spark, d, "token_totals_stream", "normalized")
+    c, _ = _consume(spark, d, "token_totals_stream", K.token_total_step)
+    return c.state(spark).select("topic", "word", "cnt")
 
 
 def archive_topic_records(spark: SparkSession, d: str) -> DataFrame:
     """The topic archived, decoded, into folders by topic and UTC date, read back."""
-    run = folders.new_run_folder(spark, "archive_topic_records")
-    q = jobs.archive(topic_stream(spark, _records_path(d)), f"{run}/archive", f"{run}/checkpoint")
-    jobs.await_done(q)
-    return jobs.read_archive(spark, f"{run}/archive")
+    c, _ = _consume(spark, d, "archive_topic_records", K.archive_step, folders_by=["topic", "dt"])
+    return c.output(spark).select("topic", "partition", "offset", "key", "value", "timestamp", "dt")
 
 
-def topic_roundtrip(spark: SparkSession, d: str, target: str = "roundtrip") -> DataFrame:
+def topic_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Publish decoded records to a new topic table as UTF-8 bytes, then read it back as a stream.
 
-    The new table has the record schema plus the source coordinates; its
-    partition and timestamp are the source's and its offset the source offset.
+    The records keep their topic, partition, offset and timestamp.
     """
     run = folders.new_run_folder(spark, "topic_roundtrip")
     text = decode(distinct_records(read_records(spark, d)))
-    published = text.select(
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.concat(F.lit(f"{target}."), F.col("topic")).alias("topic"),
-        "partition",
-        "offset",
-        "timestamp",
-    )
+    published = text.withColumns({c: F.col(c).cast("binary") for c in ("key", "value")}).select(*WIRE_SCHEMA.fieldNames())
     published.write.mode("errorifexists").parquet(f"{run}/topic")
-    q = jobs.copy_decoded(topic_stream(spark, f"{run}/topic"), f"{run}/out", f"{run}/checkpoint")
-    jobs.await_done(q)
-    back = spark.read.parquet(f"{run}/out")
-    return back.select(
-        F.expr(f"substring(topic, {len(target) + 2})").alias("topic"), "partition", "offset", "key", "value", "ts_ms"
-    )
+    c, _ = _consume(spark, d, "", K.archive_step, source=topic_stream(spark, f"{run}/topic"), run_dir=run)
+    return c.output(spark).select("topic", "partition", "offset", "key", "value", epoch_millis("timestamp").alias("ts_ms"))
 
 
 def _day_cuts(records: DataFrame, days: list[dt.date]) -> DataFrame:

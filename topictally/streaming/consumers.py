@@ -24,12 +24,13 @@ them, so files that arrive out of order are consumed in order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictally.functions.text import count_line, decode_utf8
+from topictally.functions.time import utc_date
 from topictally.operators import counts
 from topictally.operators.lists import list_order_bucket
 from topictally.operators.partitions import PARTITION_KEY, join_partitions
@@ -161,6 +162,32 @@ def window_count_step(records: DataFrame, saved: DataFrame | None, seconds: int
     return counts.window_counts(t, seconds), None
 
 
+def _add_to_totals(items: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
+    """The new total of each (topic, word) in ``items``."""
+    added = items.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    if saved is not None:
+        before = saved.select("topic", "word", F.col("cnt").alias("before"))
+        total = F.col("cnt") + F.coalesce("before", F.lit(0))
+        added = added.join(before, ["topic", "word"], "left").select("topic", "word", total.alias("cnt"))
+    return added, lambda written: written
+
+
+def message_total_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
+    """Totals per topic and whole message, those that the batch changed."""
+    return _add_to_totals(decoded_messages(records).withColumnRenamed("value", "word"), saved)
+
+
+def token_total_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
+    """Totals per topic and normalized token, those that the batch changed."""
+    return _add_to_totals(normalized_tokens(decoded_messages(records).drop("timestamp")), saved)
+
+
+def archive_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
+    """The new records with key and value decoded, and their UTC date (no state kept)."""
+    text = [decode_utf8(c).alias(c) for c in ("key", "value")]
+    return records.select(*RECORD_ID, *text, "timestamp", utc_date("timestamp").alias("dt")), None
+
+
 def record_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
     """The new records themselves, value decoded (no state kept)."""
     return records.select(*RECORD_ID, decode_utf8("value").alias("value"), "timestamp"), None
@@ -175,7 +202,7 @@ class Consumer:
     """A consumer group's micro-batch processor; pass it to ``writeStream.foreachBatch``.
 
     ``state_dir`` holds the versioned tables and ``<output_dir>/batch_id=<batch>`` what each
-    batch wrote. ``initial_state`` and ``initial_positions`` seed the first batch, as when a
+    batch wrote, there in folders by ``folders_by``. ``initial_state`` and ``initial_positions`` seed the first batch, as when a
     group resumes from a snapshot. ``hold`` is the number of batches that records above a
     gap wait for the missing ones; call :meth:`finish` after the last batch.
     """
@@ -189,6 +216,7 @@ class Consumer:
         initial_positions: DataFrame | None = None,
         text_dir: str | None = None,
         hold: int = 0,
+        folders_by: Sequence[str] = (),
     ):
         self.step = step
         self.output_dir = output_dir
@@ -196,6 +224,7 @@ class Consumer:
         self.initial_positions = initial_positions
         self.text_dir = text_dir
         self.hold = hold
+        self.folders_by = list(folders_by)
         merges = {"state": highest_counts, "positions": latest_positions, "consumed": merged_ranges, "held": None}
         self.tables = VersionedTables(state_dir, merges)
 
@@ -251,8 +280,8 @@ class Consumer:
 
     def _write(self, out: DataFrame, batch_id: int) -> DataFrame:
         path = f"{self.output_dir}/batch_id={batch_id}"
-        out.write.mode("overwrite").parquet(path)
-        written = out.sparkSession.read.schema(out.schema).parquet(path)
+        out.write.mode("overwrite").parquet(path, partitionBy=self.folders_by or None)
+        written = out.sparkSession.read.schema(out.schema).parquet(path).select(out.columns)
         if self.text_dir is not None:
             order = [c for c in ("topic", "partition", "offset", "pos") if c in written.columns]
             # A range sort keeps the log in record order and splits a hot partition over many files.
@@ -272,6 +301,10 @@ class Consumer:
         """Everything written so far, with the batch id as a column."""
         return spark.read.parquet(self.output_dir)
 
+    def state(self, spark: SparkSession) -> DataFrame | None:
+        """The current state, such as the latest count of every key; None before the first batch or without any."""
+        return self.tables.read(spark, self.tables.latest(spark)).get("state")
+
     def positions(self, spark: SparkSession) -> DataFrame | None:
         """The next offset to read of each partition; None before the first batch."""
         return self.tables.read(spark, self.tables.latest(spark)).get("positions")

@@ -1,4 +1,4 @@
-"""Streaming jobs: consumers, running totals, archive, windowed counts, and how to run them.
+"""Streaming jobs: running consumers, previews, trigger counts and watermarked window counts.
 
 Each job takes a streaming DataFrame and folders and returns a started
 ``StreamingQuery``. ``trigger`` is ``{"availableNow": True}`` for a bounded
@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topictally.functions.text import decode_utf8
-from topictally.functions.time import epoch_millis, utc_date
-from topictally.operators.tokens import normalized_tokens, split_words
+from topictally.functions.time import epoch_millis
+from topictally.operators.tokens import split_words
 from topictally.sources.records import RECORD_ID
 from topictally.streaming.consumers import decoded_messages
 
@@ -42,85 +41,6 @@ def run_consumer(
     return w.start()
 
 
-def _changed_rows_sink(output_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
-
-    return write
-
-
-def running_totals(stream: DataFrame, tokenize: str | None, output_dir: str, checkpoint: str, trigger: dict = CATCH_UP) -> StreamingQuery:
-    """Keep totals per (topic, word) up to date; after each batch write the totals that changed.
-
-    ``tokenize`` is None for whole messages or 'normalized' for word tokens.
-    Repeated deliveries are dropped by record identity in the state store, and
-    totals live in the state store too, so both survive restarts. The result
-    does not depend on batch cuts or order. Read it with :func:`latest_totals`.
-    """
-    m = decoded_messages(stream.dropDuplicates(RECORD_ID))
-    if tokenize == "normalized":
-        items = normalized_tokens(m.drop("timestamp"))
-    else:
-        items = m.withColumnRenamed("value", "word")
-    totals = items.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("cnt"))
-    return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_changed_rows_sink(output_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def latest_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The newest total per (topic, word) among the changed rows written so far."""
-    changes = spark.read.parquet(output_dir)
-    return changes.groupBy("topic", "word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
-
-
-def archive(stream: DataFrame, archive_dir: str, checkpoint: str, trigger: dict = CATCH_UP) -> StreamingQuery:
-    """Archive decoded records into ``archive_dir`` partitioned by topic and UTC date.
-
-    The file sink records each batch's files in its log, so a restart neither
-    loses nor repeats a record; repeated deliveries are dropped by identity.
-    """
-    d = stream.dropDuplicates(RECORD_ID).select(
-        "topic", "partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"),
-        "timestamp", utc_date("timestamp").alias("dt"),
-    )
-    return (
-        d.writeStream.format("parquet")
-        .partitionBy("topic", "dt")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start(archive_dir)
-    )
-
-
-ARCHIVE_SCHEMA = (
-    "partition int, offset bigint, key string, value string, timestamp timestamp, topic string, dt date"
-)
-
-
-def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The archive's records, read through the file sink's log with the record schema."""
-    a = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir)
-    return a.select("topic", "partition", "offset", "key", "value", "timestamp", "dt")
-
-
-def copy_decoded(stream: DataFrame, output_dir: str, checkpoint: str, extra: dict | None = None, trigger: dict = CATCH_UP) -> StreamingQuery:
-    """Write each delivered record once, decoded, to a Parquet folder (exactly once across restarts).
-
-    ``extra`` adds constant columns, such as the number of the run.
-    """
-    d = stream.dropDuplicates(RECORD_ID).select(
-        "topic", "partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"),
-        "timestamp", epoch_millis("timestamp").alias("ts_ms"),
-        *[F.lit(v).alias(k) for k, v in (extra or {}).items()],
-    )
-    return d.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(**trigger).start(output_dir)
-
-
 def preview_text(lines: DataFrame) -> DataFrame:
     """Printable rows of preview lines (window_start, rank, line): before each window's lines a 'Time: <ms> ms' header of rank 0."""
     time = F.concat(F.lit("Time: "), epoch_millis("window_start").cast("string"), F.lit(" ms"))
