@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from topictally.functions.text import count_line, decode_utf8, is_blank, pair_line, receipt_line, space_tokens, word_tokens
 
