@@ -1,8 +1,9 @@
 """Scoring texts with a hidden Markov language model learned from the corpus.
 
-Words are counted over all training texts. The most frequent ones are symbols of their
-own; the others share a symbol by their last letters, and a word's chance within its
-symbol follows its count. So the states' tables stay small while every word keeps a
+Words are counted over all training texts. Those that occur often enough to learn from are
+symbols of their own, so the states' vocabulary grows with the corpus up to what a task can
+hold; the others share a symbol by their last letters, and a word's chance within its symbol
+follows its count. So the states' tables stay small while every word keeps a
 chance of its own, and one unseen word per symbol has one too: the chances of all texts
 sum up to one.
 
@@ -39,17 +40,16 @@ SYMBOL_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class Size:
-    """States; words with a symbol of their own; symbols that other words share; most words whose counts every task holds;
-    documents of the first sample; steps over it; steps over all texts; longest stretch that training looks at as a whole."""
+    """States; times that a word with a symbol of its own occurs; symbols that other words share; most words that every
+    task holds; documents of the first sample; steps over it; steps over all texts."""
 
     states: int = 8
-    own: int = 30_000
+    least: int = 10
     shared: int = 1024
     common: int = 150_000
     sample: int = 600
-    first_steps: int = 25
-    steps: int = 2
-    stretch: int = 256
+    first_steps: int = 15
+    steps: int = 5
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -97,7 +97,8 @@ class Lexicon:
             totals[r["ending"]] = r["n"], r["words"]
         self.tokens, self.distinct = int(totals[:, 0].sum()), int(totals[:, 1].sum())
         self.everything = self.tokens + ADDED * (self.distinct + 1)
-        own = self.words[: size.own]
+        self.own = int((self.counts >= size.least).sum())
+        own = self.words[: self.own]
         endings = np.array([self.ending(w) for w in own], np.int64)
         np.subtract.at(totals, endings, np.stack([self.counts[: len(own)], np.ones(len(own))], 1))
         self.shared = totals[:, 0] + ADDED * (totals[:, 1] + 1)
@@ -124,12 +125,11 @@ class _Reader:
     """Turns tokens into places in the lexicon, and places into symbols."""
 
     def __init__(self, lexicon: Lexicon):
-        self.lexicon, self.held, own = lexicon, len(lexicon.words), lexicon.size.own
+        self.lexicon, self.held, own = lexicon, len(lexicon.words), lexicon.own
         self.places = _Places(lexicon)
         shared = np.arange(lexicon.size.shared)
         self.endings = np.array([lexicon.ending(w) for w in lexicon.words[own:]], np.int64)
-        first = min(own, self.held)
-        self.symbols = np.concatenate([np.arange(first), first + self.endings, first + shared])
+        self.symbols = np.concatenate([np.arange(own), own + self.endings, own + shared])
 
     def find(self, tokens: list[bytes]) -> np.ndarray:
         if len(self.places) > self.held + 250_000:
@@ -148,7 +148,7 @@ def read_texts(documents: DataFrame, learn: Column, lexicon: Broadcast) -> DataF
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, reader = lexicon.value, _Reader(lexicon.value)
         base = np.log10((words.counts + ADDED) / words.everything)
-        within, own = np.zeros(len(base)), words.size.own
+        within, own = np.zeros(len(base)), words.own
         within[own:] = np.log10((words.counts[own:] + ADDED) / words.shared[reader.endings])
         for batch in (part for b in batches for part in slices(b)):
             texts = [_tokens(t) for t in batch.column("text").to_pylist()]
@@ -192,7 +192,7 @@ def train(texts: DataFrame, lexicon: Lexicon) -> Markov:
     """Baum-Welch over the symbols of all texts, after a start on the sample of texts with the smallest hashes."""
     context, size = texts.sparkSession.sparkContext, lexicon.size
     first = smallest_digests(texts, size.sample).select("symbols").collect()
-    sample = _stretches([np.frombuffer(r["symbols"], np.int32) for r in first], size.stretch)
+    sample = [np.frombuffer(r["symbols"], np.int32) for r in first]
     model = random_start(lexicon.shares, size.states)
     for _ in range(size.first_steps):
         model = maximize(expected_counts(model, sample), lexicon.shares)
@@ -204,7 +204,7 @@ def train(texts: DataFrame, lexicon: Lexicon) -> Markov:
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = 0.0
             for batch in (part for b in batches for part in slices(b, "symbols", SYMBOL_BYTES)):
-                total = total + expected_counts(current.value, _stretches(_sequences(batch.column("symbols")), size.stretch))
+                total = total + expected_counts(current.value, _sequences(batch.column("symbols")))
             if isinstance(total, np.ndarray):
                 some = np.flatnonzero(total.any(1))
                 yield pa.record_batch([pa.array(some), *map(pa.array, total[some].T)], ["row", *names])
@@ -212,17 +212,12 @@ def train(texts: DataFrame, lexicon: Lexicon) -> Markov:
         counted = texts.select("symbols").mapInArrow(work, "row bigint, " + ", ".join(f"{n} double" for n in names))
         sums = np.zeros((len(lexicon.shares) + size.states + 1, size.states))
         # One row per symbol and state: bounded by the model's own size.
-        for r in counted.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).collect():
-            sums[r["row"]] = r[1:]
+        added = counted.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
+        sums[added["row"].to_numpy()] = np.stack([added[n].to_numpy() for n in names], 1)
         model = maximize(sums, lexicon.shares)
     return model
 
 
-def _stretches(texts: list[np.ndarray], length: int) -> list[np.ndarray]:
-    """All of the texts, cut into stretches that can be worked on side by side."""
-    return [t[i : i + length] for t in texts for i in range(0, len(t), length)]
-
-
 def score_texts(documents: DataFrame, learn: Column, size: Size = Size()) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every document.
 

@@ -43,17 +43,57 @@ def log_likelihoods(model: Markov, sequences: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def expected_counts(model: Markov, sequences: list[np.ndarray]) -> np.ndarray:
-    """Baum-Welch counts: a row per symbol, then a row per state for the moves from it, then the first states."""
+def _borders(model: Markov, pieces: list[np.ndarray], held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the pieces of sequences need to know of the rest of theirs; ``held`` is the number of pieces per sequence.
+
+    For each piece, the state's chances before its first symbol, given all earlier ones, and for each
+    state at its end how well it explains all later ones. A piece as a whole is a matrix from the states
+    before it to those at its end, so only these matrices are worked through in order.
+    """
+    states, first = len(model.first), np.cumsum(held) - held
+    before, after = np.tile(model.first, (len(pieces), 1)), np.ones((len(pieces), states))
+    cut = np.flatnonzero(np.repeat(held > 1, held))
+    if not len(cut):
+        return before, after
+    order, active, flat = _padded([pieces[i] for i in cut])
+    passed, at = np.tile(np.eye(states), (len(cut), 1, 1)), 0
+    for t, n in enumerate(active.tolist()):
+        ahead = passed[:n] if t == 0 else (passed[:n].reshape(-1, states) @ model.moves).reshape(n, states, states)
+        passed[:n] = ahead * model.symbols[flat[at : at + n], None]
+        if t % 8 == 7:
+            passed[:n] /= passed[:n].sum((1, 2), keepdims=True)
+        at += n
+    whole = np.empty((len(pieces), states, states))
+    whole[cut[order]] = passed / passed.sum((1, 2), keepdims=True)
+    for k in range(1, held.max()):
+        here = first[held > k] + k
+        reached = np.einsum("ns,nst->nt", before[here - 1], whole[here - 1]) @ model.moves
+        before[here] = reached / reached.sum(1, keepdims=True)
+    for k in range(held.max() - 1, 0, -1):
+        here = first[held > k] + k
+        left = np.einsum("nst,nt->ns", whole[here], after[here]) @ model.moves.T
+        after[here - 1] = left / left.sum(1, keepdims=True)
+    return before, after
+
+
+def expected_counts(model: Markov, sequences: list[np.ndarray], piece: int = 512) -> np.ndarray:
+    """Baum-Welch counts: a row per symbol, then a row per state for the moves from it, then the first states.
+
+    Sequences are worked on in pieces side by side. The states carry on from each piece to the next,
+    so the counts are those of whole sequences whatever the length of a piece.
+    """
     states, symbols = len(model.first), len(model.symbols)
     out = np.zeros((symbols + states + 1, states))
     if not sequences:
         return out
-    _, active, flat = _padded(sequences)
+    held = np.array([-(-len(s) // piece) for s in sequences])
+    pieces = [s[i : i + piece] for s in sequences for i in range(0, len(s), piece)]
+    order, active, flat = _padded(pieces)
+    before, after = (side[order] for side in _borders(model, pieces, held))
     starts = np.cumsum(active) - active
     emitted = model.symbols[flat]
     forward, scale = np.empty_like(emitted), np.empty(len(flat))
-    state = np.tile(model.first, (len(sequences), 1))
+    state = before
     for t, (at, n) in enumerate(zip(starts.tolist(), active.tolist())):
         state = (state[:n] @ model.moves if t else state) * emitted[at : at + n]
         scale[at : at + n] = norm = state.sum(1)
@@ -61,10 +101,10 @@ def expected_counts(model: Markov, sequences: list[np.ndarray]) -> np.ndarray:
         forward[at : at + n] = state
     chances, backward = np.empty_like(emitted), np.zeros((0, states))
     for t in range(len(active) - 1, -1, -1):
-        at, n = int(starts[t]), int(active[t])
-        here = np.ones((n, states))
-        if len(backward):
-            m = len(backward)
+        at, n, m = int(starts[t]), int(active[t]), len(backward)
+        here = after[:n].copy()
+        here[m:] /= (forward[at + m : at + n] * here[m:]).sum(1, keepdims=True)
+        if m:
             ahead = backward * emitted[at + n : at + n + m] / scale[at + n : at + n + m, None]
             out[symbols : symbols + states] += model.moves * (forward[at : at + m].T @ ahead)
             here[:m] = ahead @ model.moves.T
@@ -72,7 +112,16 @@ def expected_counts(model: Markov, sequences: list[np.ndarray]) -> np.ndarray:
         chances[at : at + n] = forward[at : at + n] * here
     for k in range(states):
         out[:symbols, k] = np.bincount(flat, weights=chances[:, k], minlength=symbols)
-    out[-1] = chances[: active[0]].sum(0)
+
+    # Moves from the end of a piece to the start of the next, and the starts of whole sequences.
+    place = np.argsort(order)
+    opening = np.zeros(len(pieces), bool)
+    opening[np.cumsum(held) - held] = True
+    later = np.flatnonzero(~opening)
+    ends = starts[[len(pieces[i - 1]) - 1 for i in later]] + place[later - 1] if len(later) else later
+    ahead = backward[place[later]] * emitted[place[later]] / scale[place[later], None]
+    out[symbols : symbols + states] += model.moves * (forward[ends].T @ ahead)
+    out[-1] = chances[place[opening]].sum(0)
     return out
 
 
