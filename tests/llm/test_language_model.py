@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topictally.llm.language_model import Size, score_texts
-from topictally.llm.markov import Markov, expected_counts
+from topictally.llm.markov import Markov, expected_counts, log_likelihoods
 
 
 def _model(states: int, symbols: int) -> Markov:
@@ -25,11 +25,11 @@ def _model(states: int, symbols: int) -> Markov:
 
 
 @pytest.mark.parametrize("piece", [1, 2, 3, 100])
-def test_expected_counts_equal_all_state_paths(piece):
+def test_counts_and_likelihoods_equal_all_state_paths(piece):
     states, symbols = 3, 5
     model, draw = _model(states, symbols), np.random.default_rng(5)
     sequences = [draw.integers(0, symbols, n) for n in (1, 7, 4, 2, 6)]
-    wanted = np.zeros((symbols + states + 1, states))
+    wanted, totals = np.zeros((symbols + states + 1, states)), []
     for sequence in sequences:
         total, counts = 0.0, np.zeros_like(wanted)
         for path in itertools.product(range(states), repeat=len(sequence)):
@@ -43,7 +43,9 @@ def test_expected_counts_equal_all_state_paths(piece):
             for a, b in moves:
                 counts[symbols + a, b] += chance
         wanted += counts / total
+        totals.append(total)
     assert np.allclose(expected_counts(model, sequences, piece), wanted)
+    assert np.allclose(10 ** log_likelihoods(model, sequences, piece), totals)
 
 
 @pytest.mark.parametrize("common", [3, 1000])

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+#: Symbols that are worked through in order; longer sequences are cut, with the same results.
+PIECE = 1024
+
 
 @dataclass(frozen=True)
 class Markov:
@@ -22,25 +25,15 @@ def _padded(sequences: list[np.ndarray]) -> tuple[list[int], np.ndarray, np.ndar
     sizes = np.array([len(sequences[i]) for i in order])
     place = np.concatenate([np.arange(n) for n in sizes])
     flat = np.concatenate([sequences[i] for i in order])
+    if len(sequences[order[0]]) <= 1 << 16:
+        place = place.astype(np.uint16)  # short integers are sorted in linear time
     return order, np.bincount(place), flat[np.argsort(place, kind="stable")]
 
 
-def log_likelihoods(model: Markov, sequences: list[np.ndarray]) -> np.ndarray:
-    """log10 of each non-empty sequence's probability, exact: the state chances are scaled to 1 after each symbol."""
-    if not sequences:
-        return np.zeros(0)
-    order, active, flat = _padded(sequences)
-    total, at = np.zeros(len(sequences)), 0
-    state = np.tile(model.first, (len(sequences), 1))
-    scale = np.empty(len(flat))
-    for t, n in enumerate(active.tolist()):
-        state = (state[:n] @ model.moves if t else state) * model.symbols[flat[at : at + n]]
-        scale[at : at + n] = norm = state.sum(1)
-        state /= norm[:, None]
-        at += n
-    owner = np.concatenate([np.arange(n) for n in active])
-    total[order] = np.bincount(owner, weights=np.log10(scale), minlength=len(sequences))
-    return total
+def _cut(sequences: list[np.ndarray], piece: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """All sequences in pieces of at most ``piece`` symbols, and the number of pieces of each."""
+    held = np.array([-(-len(s) // piece) for s in sequences])
+    return [s[i : i + piece] for s in sequences for i in range(0, len(s), piece)], held
 
 
 def _borders(model: Markov, pieces: list[np.ndarray], held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +69,24 @@ def _borders(model: Markov, pieces: list[np.ndarray], held: np.ndarray) -> tuple
     return before, after
 
 
-def expected_counts(model: Markov, sequences: list[np.ndarray], piece: int = 512) -> np.ndarray:
+def log_likelihoods(model: Markov, sequences: list[np.ndarray], piece: int = PIECE) -> np.ndarray:
+    """log10 of each non-empty sequence's probability, exact: the state chances are scaled to 1 after each symbol."""
+    if not sequences:
+        return np.zeros(0)
+    pieces, held = _cut(sequences, piece)
+    order, active, flat = _padded(pieces)
+    state, at = _borders(model, pieces, held)[0][order], 0
+    scale = np.empty(len(flat))
+    for t, n in enumerate(active.tolist()):
+        state = (state[:n] @ model.moves if t else state) * model.symbols[flat[at : at + n]]
+        scale[at : at + n] = norm = state.sum(1)
+        state /= norm[:, None]
+        at += n
+    owner = np.repeat(np.arange(len(sequences)), held)[order]
+    return np.bincount(np.concatenate([owner[:n] for n in active]), weights=np.log10(scale), minlength=len(sequences))
+
+
+def expected_counts(model: Markov, sequences: list[np.ndarray], piece: int = PIECE) -> np.ndarray:
     """Baum-Welch counts: a row per symbol, then a row per state for the moves from it, then the first states.
 
     Sequences are worked on in pieces side by side. The states carry on from each piece to the next,
@@ -86,8 +96,7 @@ def expected_counts(model: Markov, sequences: list[np.ndarray], piece: int = 512
     out = np.zeros((symbols + states + 1, states))
     if not sequences:
         return out
-    held = np.array([-(-len(s) // piece) for s in sequences])
-    pieces = [s[i : i + piece] for s in sequences for i in range(0, len(s), piece)]
+    pieces, held = _cut(sequences, piece)
     order, active, flat = _padded(pieces)
     before, after = (side[order] for side in _borders(model, pieces, held))
     starts = np.cumsum(active) - active
