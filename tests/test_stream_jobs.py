@@ -15,6 +15,7 @@ from topictally.plans import streams
 from topictally.sources.records import WIRE_SCHEMA, messages, read_records
 from topictally.streaming import folders, jobs
 from topictally.streaming.sources import topic_stream
+from topictally.streaming.windows import ClosedWindows
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
@@ -52,6 +53,20 @@ def test_watermark_drops_records_that_arrive_too_late(spark):
     assert rows[(first, "pell")] == 5 and rows[(first, "lun")] == 5
 
 
+def test_only_open_windows_and_recent_records_are_kept_between_batches(spark):
+    run = folders.new_run_folder(spark, "test-open-windows")
+    sink = ClosedWindows(f"{run}/out", f"{run}/state", "10 seconds")
+    first = [_rec(o, o, "pell lun") for o in range(1000)]
+    sink(spark.createDataFrame(first, WIRE_SCHEMA), 0)
+    kept = sink.tables.read(spark, sink.tables.latest(spark))
+    assert kept["recent"].count() == 10 and kept["open"].select("window_start").distinct().count() == 3
+    # Records 995 to 999 are delivered again, and their window goes on; a retried batch changes nothing.
+    for _ in range(2):
+        sink(spark.createDataFrame([*first[995:], _rec(1000, 999, "pell"), _rec(1001, 2000, "pell")], WIRE_SCHEMA), 1)
+    rows = spark.read.parquet(f"{run}/out").where("word = 'pell'").orderBy("window_start").collect()
+    assert [r["cnt"] for r in rows] == [5] * 199 + [6]
+
+
 def test_trigger_counts_cover_every_token_once(spark, sf0001):
     out = streams.trigger_word_counts(spark, sf0001)
     tokens = split_words(messages(read_records(spark, sf0001))).count()

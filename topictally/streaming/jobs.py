@@ -18,6 +18,7 @@ from topictally.functions.time import epoch_millis
 from topictally.operators.tokens import split_words
 from topictally.sources.records import RECORD_ID
 from topictally.streaming.consumers import decoded_messages
+from topictally.streaming.windows import ClosedWindows
 
 CATCH_UP = {"availableNow": True}
 
@@ -76,20 +77,9 @@ def watermarked_window_counts(
 ) -> StreamingQuery:
     """Event-time window counts of space-split tokens, each window written once when it closes.
 
-    Records older than the watermark (latest record time minus ``delay``) when
-    they arrive are dropped; Spark measures lateness against the watermark of the
-    previous micro-batch. The state of closed windows is released.
+    Records older than the watermark (latest record time minus ``delay``) when they arrive are
+    dropped; lateness is measured against the watermark of the previous micro-batch. What is
+    kept from batch to batch is described at :class:`ClosedWindows`.
     """
-    # Repeated deliveries carry the same timestamp, so dropping them within the
-    # watermark keeps the dedupe state bounded by the delay.
-    m = decoded_messages(stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID))
-    t = split_words(m)
-    c = t.groupBy(F.window("timestamp", f"{seconds} seconds").alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
-    out = c.select(F.col("w.start").alias("window_start"), "word", "cnt")
-    return (
-        out.writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start(output_dir)
-    )
-
+    sink = ClosedWindows(output_dir, f"{checkpoint}/windows", delay, seconds)
+    return run_consumer(stream.select(*RECORD_ID, "timestamp", "value"), sink, checkpoint, trigger)
