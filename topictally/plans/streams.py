@@ -24,7 +24,7 @@ from topictally.operators.counts import preview_lines
 from topictally.operators.generate import vocabulary_words
 from topictally.operators.partitions import join_partitions
 from topictally.operators.tokens import normalized_tokens
-from topictally.sources.records import WIRE_SCHEMA, decode, distinct_records, read_records, read_table, table_path
+from topictally.sources.records import RECORD_ID, WIRE_SCHEMA, decode, distinct_records, read_records, read_table, table_path
 from topictally.streaming import consumers as K
 from topictally.streaming import folders, jobs
 from topictally.streaming.fanout import Fanout
@@ -59,7 +59,8 @@ def message_count_consumer(spark: SparkSession, d: str) -> DataFrame:
 
 def token_count_consumer(spark: SparkSession, d: str) -> DataFrame:
     """Running count per normalized token over both topics, one line per token."""
-    c, _ = _consume(spark, d, "token_count_consumer", K.token_count_step, text=True)
+    source = topic_stream(spark, _records_path(d)).select(*RECORD_ID, "value")
+    c, _ = _consume(spark, d, "token_count_consumer", K.token_count_step, text=True, source=source)
     return c.output(spark).select("topic", "partition", "offset", "pos", "word", "cnt", "line")
 
 

@@ -26,15 +26,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topictally.functions.text import count_line, decode_utf8
+from topictally.functions.text import count_line, decode_utf8, word_tokens
 from topictally.functions.time import utc_date
 from topictally.operators import counts
 from topictally.operators.lists import list_order_bucket
 from topictally.operators.partitions import PARTITION_KEY, join_partitions
 from topictally.operators.ranges import merged_ranges, offset_ranges, outside_ranges
+from topictally.operators.record_order import count_in_order, in_record_order
 from topictally.operators.running import offset_bucket, previous_value, running_count
 from topictally.operators.tokens import normalized_tokens, split_words
 from topictally.sources.records import RECORD_ID, distinct_records
@@ -123,24 +124,29 @@ def highest_counts(counted: DataFrame) -> DataFrame:
 # Steps of the consumer groups
 
 
+def _count_words(records: DataFrame, saved: DataFrame | None, words: Callable[[str], Column]) -> tuple[DataFrame, ChangedState]:
+    """Running count per word and partition in record order, with the '(word, cnt)' log line."""
+    # Kept while the table and the log are written, so that both have the same order without sorting the words.
+    messages = records.where("value is not null").select(*RECORD_ID, decode_utf8("value").alias("value"))
+    ordered = in_record_order(messages, words, saved).persist()
+    out = count_in_order(ordered, words).withColumn("line", count_line("word", "cnt"))
+
+    def changed(written: DataFrame) -> DataFrame:
+        ordered.unpersist()
+        return highest_counts(written.select(*PARTITION_KEY, "word", "cnt"))
+
+    return out, changed
+
+
 def message_count_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
     """Running count per whole message and partition, with the '(word, cnt)' log line."""
-    keys = [*PARTITION_KEY, "word"]
-    m = decoded_messages(records).select("topic", "partition", "offset", F.col("value").alias("word"))
-    rows = running_count(m, keys, ["offset"], offset_bucket("offset"), saved=saved)
-    out = rows.select("topic", "partition", "offset", "word", "cnt", count_line("word", "cnt").alias("line"))
-    return out, lambda written: highest_counts(written.select(*keys, "cnt"))
+    out, changed = _count_words(records, saved, F.array)
+    return out.drop("pos"), changed
 
 
 def token_count_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
     """Running count per normalized token and partition, with the '(word, cnt)' line."""
-    keys = [*PARTITION_KEY, "word"]
-    t = normalized_tokens(decoded_messages(records).drop("timestamp"))
-    rows = running_count(t, keys, ["offset", "pos"], offset_bucket("offset"), saved=saved)
-    out = rows.select(
-        "topic", "partition", "offset", "pos", "word", "cnt", count_line("word", "cnt").alias("line")
-    )
-    return out, lambda written: highest_counts(written.select(*keys, "cnt"))
+    return _count_words(records, saved, word_tokens)
 
 
 def list_append_step(records: DataFrame, saved: DataFrame | None) -> tuple[DataFrame, ChangedState]:
@@ -280,12 +286,11 @@ class Consumer:
 
     def _write(self, out: DataFrame, batch_id: int) -> DataFrame:
         path = f"{self.output_dir}/batch_id={batch_id}"
-        out.write.mode("overwrite").parquet(path, partitionBy=self.folders_by or None)
+        out.write.mode("overwrite").parquet(path, partitionBy=self.folders_by or None, compression="zstd")
         written = out.sparkSession.read.schema(out.schema).parquet(path).select(out.columns)
         if self.text_dir is not None:
-            order = [c for c in ("topic", "partition", "offset", "pos") if c in written.columns]
-            # A range sort keeps the log in record order and splits a hot partition over many files.
-            written.orderBy(*order).select("line").write.mode("overwrite").text(f"{self.text_dir}/batch_id={batch_id}")
+            # Steps with lines give their rows in record order.
+            out.select("line").write.mode("overwrite").text(f"{self.text_dir}/batch_id={batch_id}", compression="gzip")
         return written
 
     def run(self, records: DataFrame, run_id: int) -> None:
