@@ -336,7 +336,7 @@ def watermarked_window_counts(spark: SparkSession, d: str, delay: str = "10 seco
     run = folders.new_run_folder(spark, "watermarked_window_counts")
     q = jobs.watermarked_window_counts(topic_stream(spark, _records_path(d)), f"{run}/out", f"{run}/checkpoint", delay)
     jobs.await_done(q)
-    return spark.read.schema("window_start timestamp, word string, cnt bigint").parquet(f"{run}/out")
+    return spark.read.parquet(f"{run}/out").select("window_start", "word", "cnt")
 
 
 def resume_message_counter(spark: SparkSession, d: str) -> DataFrame:
