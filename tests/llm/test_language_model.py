@@ -48,6 +48,16 @@ def test_counts_and_likelihoods_equal_all_state_paths(piece):
     assert np.allclose(10 ** log_likelihoods(model, sequences, piece), totals)
 
 
+@pytest.mark.parametrize("piece", [7, 100])
+def test_runs_of_very_unlikely_symbols_keep_their_chances(piece):
+    model = _model(3, 2)
+    model = Markov(model.first, model.moves, np.tile([[1e-30], [1 - 1e-30]], (1, 3)))
+    sequences = [np.zeros(n, np.int32) for n in (40, 9)]
+    assert np.allclose(log_likelihoods(model, sequences, piece), [-1200, -270])
+    counts = expected_counts(model, sequences, piece)
+    assert np.allclose([counts[0].sum(), counts[1].sum(), counts[2:5].sum(), counts[5].sum()], [49, 0, 47, 2])
+
+
 @pytest.mark.parametrize("common", [3, 1000])
 def test_base_scores_equal_plain_counting(spark, common):
     texts = ["a b a", "B c\n\x1cd", None, "", "a a a a e", "é É \t z", "a q a b", "b q c new", "a b a"]

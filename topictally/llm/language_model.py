@@ -34,8 +34,8 @@ END = b""
 #: What one unseen word counts for.
 ADDED = 0.1
 
-#: Bytes of symbols that are worked on at a time; the states' chances take some forty times as much.
-SYMBOL_BYTES = 2 << 20
+#: Bytes of symbols that are worked on at a time; the states' chances take some fifty times as much.
+SYMBOL_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,9 @@ import numpy as np
 #: Symbols that are worked through in order; longer sequences are cut, with the same results.
 PIECE = 1024
 
+#: Symbols after which chances are scaled again; their product stays far from the smallest number.
+RESCALED = 8
+
 
 @dataclass(frozen=True)
 class Markov:
@@ -52,8 +55,8 @@ def _borders(model: Markov, pieces: list[np.ndarray], held: np.ndarray) -> tuple
     passed, at = np.tile(np.eye(states), (len(cut), 1, 1)), 0
     for t, n in enumerate(active.tolist()):
         ahead = passed[:n] if t == 0 else (passed[:n].reshape(-1, states) @ model.moves).reshape(n, states, states)
-        passed[:n] = ahead * model.symbols[flat[at : at + n], None]
-        if t % 8 == 7:
+        np.multiply(ahead, model.symbols.take(flat[at : at + n], 0)[:, None], out=passed[:n])
+        if t % RESCALED == RESCALED - 1:
             passed[:n] /= passed[:n].sum((1, 2), keepdims=True)
         at += n
     whole = np.empty((len(pieces), states, states))
@@ -70,27 +73,30 @@ def _borders(model: Markov, pieces: list[np.ndarray], held: np.ndarray) -> tuple
 
 
 def log_likelihoods(model: Markov, sequences: list[np.ndarray], piece: int = PIECE) -> np.ndarray:
-    """log10 of each non-empty sequence's probability, exact: the state chances are scaled to 1 after each symbol."""
+    """log10 of each non-empty sequence's probability, exact: the state chances are scaled to 1 every few symbols."""
     if not sequences:
         return np.zeros(0)
     pieces, held = _cut(sequences, piece)
     order, active, flat = _padded(pieces)
     state, at = _borders(model, pieces, held)[0][order], 0
-    scale = np.empty(len(flat))
+    found = np.zeros(len(pieces))
     for t, n in enumerate(active.tolist()):
-        state = (state[:n] @ model.moves if t else state) * model.symbols[flat[at : at + n]]
-        scale[at : at + n] = norm = state.sum(1)
-        state /= norm[:, None]
+        ahead = state[:n] @ model.moves if t else state
+        np.multiply(ahead, model.symbols.take(flat[at : at + n], 0), out=state[:n])
+        if t % RESCALED == RESCALED - 1:
+            norm = state[:n].sum(1)
+            found[:n] += np.log10(norm)
+            state[:n] /= norm[:, None]
         at += n
-    owner = np.repeat(np.arange(len(sequences)), held)[order]
-    return np.bincount(np.concatenate([owner[:n] for n in active]), weights=np.log10(scale), minlength=len(sequences))
+    found += np.log10(state.sum(1))
+    return np.bincount(np.repeat(np.arange(len(sequences)), held)[order], weights=found, minlength=len(sequences))
 
 
 def expected_counts(model: Markov, sequences: list[np.ndarray], piece: int = PIECE) -> np.ndarray:
     """Baum-Welch counts: a row per symbol, then a row per state for the moves from it, then the first states.
 
     Sequences are worked on in pieces side by side. The states carry on from each piece to the next,
-    so the counts are those of whole sequences whatever the length of a piece.
+    so the counts are those of whole sequences whatever the length of a piece. All moves need a chance above 0.
     """
     states, symbols = len(model.first), len(model.symbols)
     out = np.zeros((symbols + states + 1, states))
@@ -99,38 +105,47 @@ def expected_counts(model: Markov, sequences: list[np.ndarray], piece: int = PIE
     pieces, held = _cut(sequences, piece)
     order, active, flat = _padded(pieces)
     before, after = (side[order] for side in _borders(model, pieces, held))
-    starts = np.cumsum(active) - active
-    emitted = model.symbols[flat]
-    forward, scale = np.empty_like(emitted), np.empty(len(flat))
-    state = before
-    for t, (at, n) in enumerate(zip(starts.tolist(), active.tolist())):
-        state = (state[:n] @ model.moves if t else state) * emitted[at : at + n]
-        scale[at : at + n] = norm = state.sum(1)
-        state /= norm[:, None]
-        forward[at : at + n] = state
-    chances, backward = np.empty_like(emitted), np.zeros((0, states))
-    for t in range(len(active) - 1, -1, -1):
-        at, n, m = int(starts[t]), int(active[t]), len(backward)
-        here = after[:n].copy()
-        here[m:] /= (forward[at + m : at + n] * here[m:]).sum(1, keepdims=True)
-        if m:
-            ahead = backward * emitted[at + n : at + n + m] / scale[at + n : at + n + m, None]
-            out[symbols : symbols + states] += model.moves * (forward[at : at + m].T @ ahead)
-            here[:m] = ahead @ model.moves.T
-        backward = here
-        chances[at : at + n] = forward[at : at + n] * here
-    for k in range(states):
-        out[:symbols, k] = np.bincount(flat, weights=chances[:, k], minlength=symbols)
-
-    # Moves from the end of a piece to the start of the next, and the starts of whole sequences.
+    starts, active = (np.cumsum(active) - active).tolist(), active.tolist()
+
+    # The states' chances given all earlier symbols, and then with the symbol itself, up to a factor.
+    guessed, chances = np.empty((len(flat), states)), np.empty((len(flat), states))
+    guessed[: len(pieces)] = before
+    for t, (at, n) in enumerate(zip(starts, active)):
+        here = chances[at : at + n]
+        if t:
+            np.matmul(chances[starts[t - 1] : starts[t - 1] + n], model.moves, out=guessed[at : at + n])
+        np.multiply(guessed[at : at + n], model.symbols.take(flat[at : at + n], 0), out=here)
+        if t % RESCALED == RESCALED - 1:
+            here /= here.sum(1, keepdims=True)
+
+    # Moves from the end of a piece to the start of the next need the chances at that end.
     place = np.argsort(order)
     opening = np.zeros(len(pieces), bool)
     opening[np.cumsum(held) - held] = True
     later = np.flatnonzero(~opening)
-    ends = starts[[len(pieces[i - 1]) - 1 for i in later]] + place[later - 1] if len(later) else later
-    ahead = backward[place[later]] * emitted[place[later]] / scale[place[later], None]
-    out[symbols : symbols + states] += model.moves * (forward[ends].T @ ahead)
-    out[-1] = chances[place[opening]].sum(0)
+    ends = chances[[starts[len(pieces[i - 1]) - 1] + place[i - 1] for i in later.tolist()]] if len(later) else before[:0]
+
+    # From the last symbol back, the chances given all symbols take the place of those given the earlier ones.
+    # They are also kept by state, as counting them needs each state's in a row.
+    moved, back, by_state, m = np.zeros((states, states)), model.moves.T.copy(), np.empty((states, len(flat))), 0
+    for t in range(len(active) - 1, -1, -1):
+        at, n = starts[t], active[t]
+        here = chances[at : at + n]
+        if m:
+            ratio = chances[at + n : at + n + m] / guessed[at + n : at + n + m]
+            moved += here[:m].T @ ratio
+            here[:m] *= ratio @ back
+        if n > m:
+            here[m:] *= after[m:n]
+            here[m:] /= here[m:].sum(1, keepdims=True)
+        by_state[:, at : at + n], m = here.T, n
+    begun = chances[place]
+    moved += (ends / ends.sum(1, keepdims=True)).T @ (begun[later] / before[place[later]])
+    flat = flat.astype(np.intp)
+    for k in range(states):
+        out[:symbols, k] = np.bincount(flat, weights=by_state[k], minlength=symbols)
+    out[symbols : symbols + states] = model.moves * moved
+    out[-1] = begun[opening].sum(0)
     return out
 
 
