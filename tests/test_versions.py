@@ -61,3 +61,15 @@ def test_parts_are_merged_and_old_ones_removed(spark):
             _held(spark, t, v - 1)  # a retry can still start from the version before
     assert len(t.parts(spark, 8)["totals"]) <= 3
     assert len(os.listdir(f"{t.root.removeprefix('file:')}/totals")) <= 7
+
+
+def test_rows_of_some_keys_are_picked_before_parts_are_merged(spark):
+    t = _tables(spark)
+    rows = spark.createDataFrame([("a", 1), ("b", 5), (None, 2)], "word string, cnt bigint")
+    t.publish(spark, 0, {"totals": rows})
+    t.publish(spark, 1, {"totals": rows.where("word = 'a'").withColumn("cnt", F.lit(3).cast("bigint"))})
+    keys = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "word string")
+    found = t.read(spark, 1, keys)["totals"]
+    assert [tuple(r) for r in found.collect()] == [("a", 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Aggregate") < plan.index("LeftSemi")

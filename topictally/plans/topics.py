late_window_corrections: look up only the windows to correct, and once

Symptom: late_window_corrections merged the whole table of window counts to find the few that change, and did so twice.
Evidence: over 0.1 GB two equal stages each read 11.6 million counts, held up to 201 MB in a task and shuffled 194 MB, for 281 thousand corrected counts.
Fix: versioned tables can be read for given keys, which are picked before the parts are merged; the changed counts are written once and then published.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1272 -> 948 s, shuffle 8.78 -> 7.02 GB, spill 0.29 -> 0.57 GB, read 6.09 -> 5.25 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 1007 -> 940 MB; at 6 GB of input CPU 4628 -> 3709 s, shuffle 45.93 -> 39.03 GB, spill 3.42 -> 0.34 GB, read 25.83 -> 22.84 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 1242 -> 873 MB; with hot keys, at 1 GB of input CPU 1165 -> 850 s, shuffle 8.78 -> 7.02 GB, spill 0.27 -> 0.57 GB, read 6.09 -> 5.25 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1007 -> 940 MB.

@@ -86,8 +86,10 @@ def late_window_corrections(spark: SparkSession, d: str, root: str | None = None
         tables.publish(spark, 0, {"windows": windows.where("counted > 0").select("window_start", "word", F.col("counted").alias("cnt"))})
         last = 0
     wrong = windows.where("missed > 0")
-    before = tables.read(spark, last)["windows"].withColumnRenamed("cnt", "had")
-    changed = wrong.join(before, ["window_start", "word"], "left").where("had is null or had <> cnt")
+    key = ["window_start", "word"]
+    before = tables.read(spark, last, wrong.select(key))["windows"].withColumnRenamed("cnt", "had")
+    changed = wrong.join(before, key, "left").where("had is null or had <> cnt")
+    changed = kept(changed.select(*key, "cnt"), "changed-windows")
     if not changed.isEmpty():
-        tables.publish(spark, last + 1, {"windows": changed.select("window_start", "word", "cnt")})
+        tables.publish(spark, last + 1, {"windows": changed})
     return wrong

@@ -50,13 +50,20 @@ class VersionedTables:
             return {}
         return json.loads(spark.read.text(f"{self.root}/published/{version}", wholetext=True).first()[0])
 
-    def _rows(self, spark: SparkSession, name: str, parts: list[str]) -> DataFrame:
+    def _rows(self, spark: SparkSession, name: str, parts: list[str], keys: DataFrame | None = None) -> DataFrame:
         rows, merge = spark.read.parquet(*[f"{self.root}/{p}" for p in parts]), self.merges[name]
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
         return rows if merge is None else merge(rows)
 
-    def read(self, spark: SparkSession, version: int | None) -> dict[str, DataFrame]:
-        """The current rows of every table that the version has."""
-        return {name: self._rows(spark, name, parts) for name, parts in self.parts(spark, version).items()}
+    def read(self, spark: SparkSession, version: int | None, keys: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The current rows of every table that the version has.
+
+        With ``keys`` only the rows that have one of them: they are picked before the parts are
+        merged, so a few keys don't cost a merge of the whole table. The merges must keep rows
+        of different keys apart.
+        """
+        return {name: self._rows(spark, name, parts, keys) for name, parts in self.parts(spark, version).items()}
 
     def _write(self, rows: DataFrame, name: str, version: int) -> str:
         part = f"{name}/{version}-{uuid.uuid4().hex[:8]}"
