@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 import time
 
 import pytest
@@ -128,6 +129,15 @@ def test_corrected_windows_stay_as_they_are(spark, topic):
         assert sorted(n for n in published if n.isdigit()) == ["0", "1"]
 
 
+def test_late_records_are_told_in_small_buckets(spark):
+    seconds = {0: 0, 5: 100, 6: 86, 40_000: 84, 40_001: 101, 90_000: 200, 90_001: None, 90_002: 150}
+    rows = [(b"k", b"pell", "words", 0, o, s and T0 + dt.timedelta(seconds=s)) for o, s in seconds.items() if s != 0]
+    judged = topics.with_dropped(spark.createDataFrame([*rows, (b"k", None, "words", 0, 0, T0)], WIRE_SCHEMA), 10, 5)
+    assert {r["offset"]: r["dropped"] for r in judged.collect()} == {o: o in (6, 40_000, 90_002) for o in seconds}
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert {int(n) for n in re.findall(r"pmod\(offset#\d+L?, (\d+)", plan)} == {1 << 12}  # a window holds the messages of its bucket
+
+
 def test_rekeyed_messages_share_a_partition(spark, sf0001):
     rows = topics.rekey_topic_by_message(spark, sf0001).toPandas()
     assert (rows.groupby("message")["new_partition"].nunique() == 1).all() and set(rows["new_partition"]) == set(range(8))

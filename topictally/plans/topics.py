late_window_corrections: compare records in smaller buckets, so that tasks hold less

Symptom: late_window_corrections spilled where it compares each record's time with those before it.
Evidence: over 0.1 GB one task of that stage held 780 MB and ran 7 s, the median task 1.6 s. Buckets of 131072 offsets were too few to share out evenly, and records keep their messages there.
Fix: buckets of 4096 offsets for this comparison. Each costs one small summary row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1272 -> 948 s, shuffle 8.78 -> 7.02 GB, spill 0.29 -> 0.57 GB, read 6.09 -> 5.25 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 1007 -> 940 MB; at 6 GB of input CPU 4628 -> 3709 s, shuffle 45.93 -> 39.03 GB, spill 3.42 -> 0.34 GB, read 25.83 -> 22.84 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 1242 -> 873 MB; with hot keys, at 1 GB of input CPU 1165 -> 850 s, shuffle 8.78 -> 7.02 GB, spill 0.27 -> 0.57 GB, read 6.09 -> 5.25 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1007 -> 940 MB.

@@ -20,6 +20,10 @@ from topictally.streaming.versions import VersionedTables
 
 WORDS = "words"
 
+#: Offsets in a bucket of records that are compared with those before them. Their messages are held
+#: meanwhile, so buckets are small: tasks get even shares, and a window holds few messages.
+COMPARED = 1 << 12
+
 
 def migrate_topic(spark: SparkSession, d: str) -> DataFrame:
     """The topics rewritten with offsets from 0 without gaps, and each group's position translated.
@@ -64,6 +68,13 @@ def counter_disagreements(spark: SparkSession, d: str) -> DataFrame:
     return by_word.where("messages <> split_tokens or split_tokens <> normalized_tokens")
 
 
+def with_dropped(records: DataFrame, delay: int, seconds: int) -> DataFrame:
+    """Distinct records with ``dropped``: whether their window had ended ``delay`` seconds before the newest record at lower offsets."""
+    r = max_before(records, ["topic", "partition"], ["offset"], offset_bucket("offset", COMPARED), "timestamp", "newest")
+    closed = F.unix_micros(window_start("timestamp", seconds)) + (seconds + delay) * MICROS_PER_SECOND <= F.unix_micros("newest")
+    return r.withColumn("dropped", F.coalesce(closed, F.lit(False)))
+
+
 def late_window_corrections(spark: SparkSession, d: str, root: str | None = None, delay: int = 10, seconds: int = 5) -> DataFrame:
     """Window counts that missed late records, with the full count that replaces them.
 
@@ -71,10 +82,7 @@ def late_window_corrections(spark: SparkSession, d: str, root: str | None = None
     that its partition had delivered. ``root`` is the folder of the window counts: the first
     run writes them as the stream counted them, each run puts the corrected ones in place.
     """
-    r = distinct_records(read_records(spark, d).select(*RECORD_ID, "timestamp", "value"))
-    r = max_before(r, ["topic", "partition"], ["offset"], offset_bucket("offset"), "timestamp", "newest")
-    closed = F.unix_micros(window_start("timestamp", seconds)) + (seconds + delay) * MICROS_PER_SECOND <= F.unix_micros("newest")
-    judged = r.withColumn("dropped", F.coalesce(closed, F.lit(False)))
+    judged = with_dropped(distinct_records(read_records(spark, d).select(*RECORD_ID, "timestamp", "value")), delay, seconds)
     tokens = split_words(judged.where(F.col("value").isNotNull()).withColumn("value", decode_utf8("value")))
     late = F.count_if("dropped").alias("missed")
     windows = tokens.groupBy(window_start("timestamp", seconds).alias("window_start"), "word").agg(F.count_if(~F.col("dropped")).alias("counted"), late)
