@@ -90,3 +90,13 @@ def test_paced_stream_first_records(spark, sf0001):
     assert (ts[-1] - ts[0]).total_seconds() >= 299 * 0.1 - 1
     b = streams.paced_word_stream(spark, sf0001, n=50).orderBy("offset").collect()
     assert [(r["key"], r["value"]) for r in b] == [(r["key"], r["value"]) for r in a[:50]]
+
+
+def test_a_preview_ranks_words_once(spark):
+    rows = [(T0, "pell", 2), (T0, "lun", 7), (T0, None, 9), (T0 + dt.timedelta(seconds=5), "", 1), (None, "lun", 3)]
+    text = jobs.preview_text(counts.preview_lines(spark.createDataFrame(rows, "window_start timestamp, word string, cnt bigint"), 2))
+    time = f"Time: {int(T0.timestamp())}"
+    lines = [(r["rank"], r["line"]) for r in text.orderBy("window_start", "rank").collect()]
+    assert lines == [(0, None), (1, "(lun,3)"), (0, f"{time}000 ms"), (1, None), (2, "(lun,7)"), (0, f"{time[:-1]}5000 ms"), (1, "(,1)")]
+    plan = text._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Window [" in line for line in plan.splitlines()) == 1

@@ -45,8 +45,9 @@ def run_consumer(
 def preview_text(lines: DataFrame) -> DataFrame:
     """Printable rows of preview lines (window_start, rank, line): before each window's lines a 'Time: <ms> ms' header of rank 0."""
     time = F.concat(F.lit("Time: "), epoch_millis("window_start").cast("string"), F.lit(" ms"))
-    headers = lines.where("rank = 1").select("window_start", F.lit(0).alias("rank"), time.alias("line"))
-    return headers.unionByName(lines)
+    header, own = F.struct(F.lit(0).alias("rank"), time.alias("line")), F.struct("rank", "line")
+    # Header and line come from one row, so that the ranking below isn't computed for each.
+    return lines.select("window_start", F.inline(F.when(F.col("rank") == 1, F.array(header, own)).otherwise(F.array(own))))
 
 
 def write_preview(lines: DataFrame, text_dir: str) -> None:
