@@ -13,7 +13,7 @@ from topictally.operators import counts
 from topictally.operators.tokens import split_words
 from topictally.plans import streams
 from topictally.sources.records import WIRE_SCHEMA, messages, read_records
-from topictally.streaming import folders, jobs
+from topictally.streaming import consumers, folders, jobs
 from topictally.streaming.sources import topic_stream
 from topictally.streaming.windows import ClosedWindows
 
@@ -100,3 +100,13 @@ def test_a_preview_ranks_words_once(spark):
     assert lines == [(0, None), (1, "(lun,3)"), (0, f"{time}000 ms"), (1, None), (2, "(lun,7)"), (0, f"{time[:-1]}5000 ms"), (1, "(,1)")]
     plan = text._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Window [" in line for line in plan.splitlines()) == 1
+
+
+def test_window_counts_are_added_up_only_over_several_batches(spark):
+    run = folders.new_run_folder(spark, "test-window-totals")
+    c = consumers.Consumer(consumers.window_count_step, f"{run}/state", f"{run}/out")
+    for batch, (rows, want) in enumerate([([_rec(0, 0, "pell lun pell")], {"pell": 2, "lun": 1}), ([_rec(1, 1, "pell")], {"pell": 3, "lun": 1})]):
+        c.run(spark.createDataFrame([*rows, *rows], WIRE_SCHEMA), batch)
+        totals = streams.window_totals(spark, c)
+        assert {r["word"]: r["cnt"] for r in totals.collect()} == want and totals.columns == ["window_start", "word", "cnt"]
+        assert ("Aggregate" in totals._jdf.queryExecution().optimizedPlan().toString()) == (batch > 0)

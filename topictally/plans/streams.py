@@ -64,14 +64,24 @@ def token_count_consumer(spark: SparkSession, d: str) -> DataFrame:
     return c.output(spark).select("topic", "partition", "offset", "pos", "word", "cnt", "line")
 
 
+def window_totals(spark: SparkSession, counted: K.Consumer) -> DataFrame:
+    """Token counts per window over all batches of a consumer.
+
+    Each batch counts a window's tokens once, so a single batch, as when a run catches up, has whole counts already.
+    """
+    parts = counted.output(spark)
+    if counted.last_batch(spark) == 0:
+        return parts.select("window_start", "word", "cnt")
+    return parts.groupBy("window_start", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
 def batch_word_count_consumer(spark: SparkSession, d: str) -> DataFrame:
     """The batcher group: space-split token counts per 5 s window, summed over micro-batches.
 
     Each window's top ten lines are written as text under a time header.
     """
     c, run = _consume(spark, d, "batch_word_count_consumer", K.window_count_step)
-    parts = c.output(spark)
-    totals = parts.groupBy("window_start", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    totals = window_totals(spark, c)
     jobs.write_preview(preview_lines(totals), f"{run}/preview")
     return totals
 
